@@ -48,6 +48,8 @@ def oracle_sql(name: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_body(d)[0]}\n)" for d in deps)
-    if re.match(r"(?is)^with\s", body):
-        return f"WITH {ctes},\n{body[4:].lstrip()}"
+    m = re.match(r"(?is)^with(\s+recursive)?\s", body)
+    if m:
+        head = "WITH RECURSIVE" if m.group(1) else "WITH"
+        return f"{head} {ctes},\n{body[m.end():].lstrip()}"
     return f"WITH {ctes}\n{body}"
