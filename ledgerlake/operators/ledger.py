@@ -34,14 +34,19 @@ from ledgerlake import schemas as S
 
 UNIT = 10_000  # amounts are carried in units of 0.0001
 
+# Fold output: the holding plus the key's state (whether it holds a position
+# and the last applied (traded_at, trade_id), its "mark").
 _OUT_SCHEMA = T.StructType([
     T.StructField("account_id", S.LONG), T.StructField("ticker", S.STR),
+    T.StructField("has_holding", T.BooleanType()),
     T.StructField("shares_units", S.LONG), T.StructField("cost_units", S.LONG),
     T.StructField("last_updated_us", S.LONG),
+    T.StructField("mark_ts", S.LONG), T.StructField("mark_id", S.LONG),
 ])
 _OUT_ARROW = pa.schema([
-    ("account_id", pa.int64()), ("ticker", pa.string()), ("shares_units", pa.int64()),
-    ("cost_units", pa.int64()), ("last_updated_us", pa.int64()),
+    ("account_id", pa.int64()), ("ticker", pa.string()), ("has_holding", pa.bool_()),
+    ("shares_units", pa.int64()), ("cost_units", pa.int64()), ("last_updated_us", pa.int64()),
+    ("mark_ts", pa.int64()), ("mark_id", pa.int64()),
 ])
 
 
@@ -68,40 +73,55 @@ def _trade_events(trades: DataFrame) -> DataFrame:
 
 
 def _opening_events(opening: DataFrame) -> DataFrame:
+    has_state = "mark_ts" in opening.columns
     return opening.select(
         "account_id", "ticker", F.lit(0).alias("kind"),
-        F.unix_micros("last_updated").alias("ts"),
-        F.lit(None).cast("long").alias("trade_id"),
+        (F.col("mark_ts") if has_state else F.lit(None).cast("long")).alias("ts"),
+        (F.col("mark_id") if has_state else F.lit(None).cast("long")).alias("trade_id"),
         _units(F.col("shares_held")).alias("qty_units"),
         _units(F.col("avg_buy_price")).alias("price_units"),
+        (F.col("has_holding") if has_state else F.lit(True)).alias("has_holding"),
+        F.unix_micros("last_updated").alias("last_us"),
     )
 
 
 def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out = {f: [] for f in _OUT_ARROW.names}
     key = None
-    have = False
+    seen = have = False
     shares = cost = last = 0
+    mark = None
 
     def emit():
-        if have:
+        if seen:
             out["account_id"].append(key[0])
             out["ticker"].append(key[1])
-            out["shares_units"].append(shares)
-            out["cost_units"].append(cost)
-            out["last_updated_us"].append(last)
-
+            out["has_holding"].append(have)
+            out["shares_units"].append(shares if have else None)
+            out["cost_units"].append(cost if have else None)
+            out["last_updated_us"].append(last if have else None)
+            out["mark_ts"].append(mark[0] if mark else None)
+            out["mark_id"].append(mark[1] if mark else None)
+
+    names = ("account_id", "ticker", "kind", "ts", "trade_id", "qty_units", "price_units",
+             "has_holding", "last_us")
     for batch in batches:
-        cols = [batch.column(n).to_pylist() for n in
-                ("account_id", "ticker", "kind", "ts", "qty_units", "price_units")]
-        for acct, tick, kind, ts, q, p in zip(*cols):
+        cols = [batch.column(n).to_pylist() for n in names]
+        for acct, tick, kind, ts, tid, q, p, holding, last_us in zip(*cols):
             k = (acct, tick)
             if k != key:
                 emit()
-                key, have, shares, cost, last = k, False, 0, 0, 0
+                key, seen, have, shares, cost, last, mark = k, False, False, 0, 0, 0, None
+            seen = True
             if kind == 0:
-                have, shares, cost, last = True, q, p, ts
-            elif kind == 1:
+                have = bool(holding)
+                shares, cost, last = (q or 0), (p or 0), (last_us or 0)
+                mark = (ts, tid) if ts is not None else None
+                continue
+            if mark is not None and (ts, tid) <= mark:
+                continue  # at or before the last applied trade: a redelivery
+            mark = (ts, tid)
+            if kind == 1:
                 if not have:
                     have, shares, cost = True, q, p
                 else:
@@ -122,16 +142,21 @@ def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pydict(out, schema=_OUT_ARROW)
 
 
-def replay_holdings(trades: DataFrame, opening: DataFrame | None = None,
-                    partitions: int | None = None) -> DataFrame:
-    """Holdings per (account, ticker) after applying ``trades`` in (traded_at, trade_id) order.
+def _trade_events_full(trades: DataFrame) -> DataFrame:
+    return _trade_events(trades).select(
+        "*", F.lit(None).cast("boolean").alias("has_holding"),
+        F.lit(None).cast("long").alias("last_us"))
 
-    ``trades`` has the silver trade columns. ``opening`` (optional) holds the
-    holdings before these trades (``account_id, ticker, shares_held,
-    avg_buy_price, last_updated``). Keys compare exactly, NULL as a value of its
-    own. Returns one row per key that ever held a position, closed ones included.
+
+def fold_state(trades: DataFrame, opening: DataFrame | None = None,
+               partitions: int | None = None) -> DataFrame:
+    """Per-key holding state after ``trades``: the holding, if any, and the mark.
+
+    ``opening`` is either plain holdings (``account_id, ticker, shares_held,
+    avg_buy_price, last_updated``) or a stored state from this function; with
+    a state, trades at or before a key's mark are skipped.
     """
-    events = _trade_events(trades)
+    events = _trade_events_full(trades)
     if opening is not None:
         events = _opening_events(opening).unionByName(events)
     n = partitions or int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -148,4 +173,19 @@ def replay_holdings(trades: DataFrame, opening: DataFrame | None = None,
         (F.col("cost_units").cast(T.DecimalType(20, 0)) * unit)
         .cast(S.PRICE).alias("avg_buy_price"),
         F.timestamp_micros("last_updated_us").alias("last_updated"),
+        "has_holding", "mark_ts", "mark_id",
     )
+
+
+def replay_holdings(trades: DataFrame, opening: DataFrame | None = None,
+                    partitions: int | None = None) -> DataFrame:
+    """Holdings per (account, ticker) after applying ``trades`` in (traded_at, trade_id) order.
+
+    ``trades`` has the silver trade columns. ``opening`` (optional) holds the
+    holdings before these trades (``account_id, ticker, shares_held,
+    avg_buy_price, last_updated``). Keys compare exactly, NULL as a value of its
+    own. Returns one row per key that ever held a position, closed ones included.
+    """
+    state = fold_state(trades, opening, partitions)
+    return state.filter(F.col("has_holding")).select(
+        "account_id", "ticker", "shares_held", "avg_buy_price", "last_updated")

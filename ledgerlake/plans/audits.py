@@ -232,8 +232,43 @@ def trade_value_percentiles(trades: DataFrame, accuracy: int = 10_000) -> DataFr
                         for i, n in enumerate(["p50", "p90", "p99"])])
 
 
+def ingest_history(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each write to the bronze tables: time, operation, files and rows added.
+
+    The ingest stamps one ``_ingested_at`` per flush, so a write is a distinct
+    ingest time; its files are the distinct data files holding those rows
+    (read from the scan's ``_metadata``). Bronze is append-only, so every
+    write is an ``append``.
+    """
+    frames = []
+    for name, df in tables.items():
+        frames.append(df.select("_ingested_at", F.col("_metadata.file_path").alias("f"))
+                      .groupBy("_ingested_at").agg(
+                          F.count_distinct("f").cast("long").alias("files_added"),
+                          F.count(F.lit(1)).cast("long").alias("rows_added"))
+                      .select(F.lit(name).alias("table_name"),
+                              F.col("_ingested_at").alias("written_at"),
+                              F.lit("append").alias("operation"), "files_added", "rows_added"))
+    return _union(frames)
+
+
+def recent_writes(history: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` most recent writes of each table."""
+    w = Window.partitionBy("table_name").orderBy(F.col("written_at").desc())
+    return (history.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") <= n)
+            .drop("__rn"))
+
+
 # -- jobs: (spark, source_dir) -> DataFrame ---------------------------------
 
+def ingest_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest_history(_bronze_map(spark, source_dir))
+
+
+def recent_ingest_writes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recent_writes(ingest_history(_bronze_map(spark, source_dir)))
+
+
 def _bronze_map(spark: SparkSession, source_dir: str, names=BRONZE_TABLES) -> dict[str, DataFrame]:
     b = read_bronze(spark, source_dir)
     return {n: b.table(n) for n in names}
