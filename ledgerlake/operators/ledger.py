@@ -13,7 +13,10 @@ out a windowed sum, so the fold runs as a sorted streaming pass:
 
 No group is ever materialised: memory per task is one batch plus one state,
 however many trades a key has. Amounts travel as integers in units of 10^-4,
-so every step is exact integer arithmetic.
+so every step is exact integer arithmetic. Keys with more trades than
+``hot_rows`` are not left to one task: they are cut into time chunks that fold
+in parallel and are stitched together exactly
+(:mod:`ledgerlake.operators.ledger_chunks`).
 
 Opening holdings (from a previous period) enter the same stream ahead of the
 period's trades, so folding period by period gives the same result as one
@@ -148,23 +151,84 @@ def _trade_events_full(trades: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("last_us"))
 
 
+def _fold_in_key_order(trades: DataFrame, opening: DataFrame | None, partitions: int) -> DataFrame:
+    """One sorted streaming pass over every key (state in units)."""
+    events = _trade_events_full(trades)
+    if opening is not None:
+        events = _opening_events(opening).unionByName(events)
+    ordered = (events.withColumn("kind_order", F.when(F.col("kind") == 0, 0).otherwise(1))
+               .repartition(partitions, "account_id", "ticker")
+               .sortWithinPartitions("account_id", "ticker", "kind_order", "ts", "trade_id")
+               .drop("kind_order"))
+    return ordered.mapInArrow(_fold_batches, _OUT_SCHEMA)
+
+
+def _opening_units(opening: DataFrame) -> DataFrame:
+    has_state = "mark_ts" in opening.columns
+    return opening.select(
+        "account_id", "ticker",
+        (F.col("has_holding") if has_state else F.lit(True)).alias("has_holding"),
+        _units(F.col("shares_held")).alias("shares_units"),
+        _units(F.col("avg_buy_price")).alias("cost_units"),
+        F.unix_micros("last_updated").alias("last_us"),
+        (F.col("mark_ts") if has_state else F.lit(None).cast("long")).alias("mark_ts"),
+        (F.col("mark_id") if has_state else F.lit(None).cast("long")).alias("mark_id"),
+    )
+
+
+def _after_marks(events: DataFrame, opening: DataFrame) -> DataFrame:
+    marks = opening.select("account_id", "ticker", "mark_ts", "mark_id")
+    j = _join_keys(events, marks, "left")
+    later = F.col("mark_ts").isNull() | (F.struct("ts", "trade_id") > F.struct("mark_ts", "mark_id"))
+    return j.filter(later).drop("mark_ts", "mark_id")
+
+
+def _join_keys(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join on (account_id, ticker), NULL equal to NULL, keeping one copy of the keys."""
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in KEYS else F.col(c)
+                             for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in KEYS]
+    out = left.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return out
+    return out.drop(*[f"__r_{k}" for k in KEYS])
+
+
+KEYS = ["account_id", "ticker"]
+# Keys with more trades than this are folded in parallel time chunks.
+HOT_KEY_ROWS = 1_000_000
+
+
 def fold_state(trades: DataFrame, opening: DataFrame | None = None,
-               partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None, hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Per-key holding state after ``trades``: the holding, if any, and the mark.
 
     ``opening`` is either plain holdings (``account_id, ticker, shares_held,
     avg_buy_price, last_updated``) or a stored state from this function; with
     a state, trades at or before a key's mark are skipped.
+
+    Keys with more than ``hot_rows`` eligible trades are split into time
+    chunks folded in parallel (see :mod:`ledgerlake.operators.ledger_chunks`);
+    all other keys take one sorted streaming pass.
     """
-    events = _trade_events_full(trades)
-    if opening is not None:
-        events = _opening_events(opening).unionByName(events)
     n = partitions or int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (events.withColumn("kind_order", F.when(F.col("kind") == 0, 0).otherwise(1))
-               .repartition(n, "account_id", "ticker")
-               .sortWithinPartitions("account_id", "ticker", "kind_order", "ts", "trade_id")
-               .drop("kind_order"))
-    folded = ordered.mapInArrow(_fold_batches, _OUT_SCHEMA)
+    units = None
+    if hot_rows:
+        counts = _trade_events(trades).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
+        hot = counts.filter(F.col("n") > hot_rows).select(*KEYS)
+        if not hot.isEmpty():
+            hot = hot.checkpoint(eager=True)  # at most (trades / hot_rows) keys
+            hot_events = _trade_events(_join_keys(trades, hot, "left_semi"))
+            hot_open = None
+            if opening is not None:
+                hot_open = _opening_units(_join_keys(opening, hot, "left_semi"))
+                hot_events = _after_marks(hot_events, hot_open)
+                opening = _join_keys(opening, hot, "left_anti")
+            from ledgerlake.operators.ledger_chunks import fold_hot_keys
+            units = fold_hot_keys(hot_events, hot_open, hot_rows, n)
+            trades = _join_keys(trades, hot, "left_anti")
+    cold = _fold_in_key_order(trades, opening, n)
+    folded = cold if units is None else cold.unionByName(units)
     unit = F.lit(Decimal("0.0001"))
     return folded.select(
         "account_id", "ticker",
@@ -178,7 +242,8 @@ def fold_state(trades: DataFrame, opening: DataFrame | None = None,
 
 
 def replay_holdings(trades: DataFrame, opening: DataFrame | None = None,
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None,
+                    hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Holdings per (account, ticker) after applying ``trades`` in (traded_at, trade_id) order.
 
     ``trades`` has the silver trade columns. ``opening`` (optional) holds the
@@ -186,6 +251,6 @@ def replay_holdings(trades: DataFrame, opening: DataFrame | None = None,
     avg_buy_price, last_updated``). Keys compare exactly, NULL as a value of its
     own. Returns one row per key that ever held a position, closed ones included.
     """
-    state = fold_state(trades, opening, partitions)
+    state = fold_state(trades, opening, partitions, hot_rows)
     return state.filter(F.col("has_holding")).select(
         "account_id", "ticker", "shares_held", "avg_buy_price", "last_updated")

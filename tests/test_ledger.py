@@ -75,3 +75,49 @@ def test_folding_in_two_halves_equals_one_pass(spark):
     one = {tuple(r[c] for c in cols) for r in fold_state(df).collect()}
     assert {tuple(r[c] for c in cols) for r in both.collect()} == one
     assert {tuple(r[c] for c in cols) for r in again.collect()} == one
+
+
+def _state(df):
+    cols = ["account_id", "ticker", "shares_held", "avg_buy_price", "last_updated", "has_holding",
+            "mark_ts", "mark_id"]
+    return {tuple(r[c] for c in cols) for r in df.collect()}
+
+
+def test_hot_keys_fold_in_chunks_exactly(spark):
+    # One account trades far more than the others, in large lots, as a market maker does.
+    rnd = random.Random(21)
+    rows = []
+    for i in range(4000):
+        hot = rnd.random() < 0.6
+        acct = 1 if hot else rnd.choice([2, 3, None])
+        tick = "H" if hot else rnd.choice(["A", None])
+        q = rnd.randint(100, 5000) if hot else rnd.randint(1, 50)
+        side = rnd.choice(["BUY", "BUY", "SELL"]) if rnd.random() < 0.5 else rnd.choice(["BUY", "SELL"])
+        p = Decimal(rnd.randint(900_000, 1_100_000)) / 10_000
+        rows.append((i, acct, tick, side, q, p, T0 + timedelta(seconds=rnd.randint(0, 20_000))))
+    df = spark.createDataFrame(rows, SCHEMA)
+    whole = _state(fold_state(df, hot_rows=None))
+    assert _state(fold_state(df, hot_rows=50, partitions=6)) == whole
+    assert _state(fold_state(df, hot_rows=400, partitions=3)) == whole
+
+
+def test_hot_keys_continue_from_a_stored_state(spark):
+    rnd = random.Random(5)
+    rows = [(i, rnd.choice([1, 1, 1, 2]), "H", rnd.choice(["BUY", "SELL"]), rnd.randint(1, 900),
+             Decimal(rnd.randint(10_000, 90_000)) / 10_000, T0 + timedelta(seconds=i)) for i in range(1500)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    head = fold_state(df.filter("trade_id < 700"), hot_rows=None)
+    replayed = df.filter("trade_id >= 500")  # overlaps the stored part: those trades are skipped
+    want = _state(fold_state(df, hot_rows=None))
+    assert _state(fold_state(replayed, opening=head, hot_rows=None)) == want
+    assert _state(fold_state(replayed, opening=head, hot_rows=40, partitions=4)) == want
+
+
+def test_hot_key_with_inventory_turnover(spark):
+    # Sells outweigh buys, so the holding often runs flat and chunks close on their own.
+    rnd = random.Random(8)
+    rows = [(i, 7, "M", rnd.choice(["BUY", "SELL", "SELL"]), rnd.randint(100, 5000),
+             Decimal(rnd.randint(500_000, 600_000)) / 10_000, T0 + timedelta(seconds=i))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert _state(fold_state(df, hot_rows=100, partitions=8)) == _state(fold_state(df, hot_rows=None))
