@@ -5,7 +5,9 @@ The stream of bronze trade rows is processed per micro-batch with
 
 1. the batch is cleaned like silver trades (first arrival per ``trade_id``,
    snapshot, delete and op-less rows dropped) and trades already applied in
-   an earlier batch are removed with an anti-join on the applied-id table;
+   an earlier batch are removed with an anti-join on the applied-id table,
+   which is partitioned by id range so a batch reads only the ranges it
+   touches (new trades carry new ids, corrections a few old ones);
 2. the stored state of the touched (account, ticker) keys is read (one
    bucket folder per key group) and the batch's trades are folded onto it in
    ``(traded_at, trade_id)`` order; a trade at or before a key's mark (its
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import schemas as S
 from ledgerlake.operators.ledger import eligible_trades, fold_state
-from ledgerlake.operators.upsert import insert_new, read_keyed, table_exists, upsert
+from ledgerlake.operators.upsert import read_keyed, table_exists, upsert
 from ledgerlake.plans import silver as SV
 from ledgerlake.session import ensure_utc, run_dir
 
@@ -47,13 +49,28 @@ def trade_stream(spark: SparkSession, path: str, glob: str | None = None,
     return reader.parquet(path)
 
 
+ID_RANGE = 1_000_000  # trade ids per applied-id partition
+MAX_PRUNED_RANGES = 10_000
+
+
+def _id_range(c="trade_id"):
+    return F.floor(F.col(c) / F.lit(ID_RANGE)).cast("long").alias("id_range")
+
+
 def apply_trade_batch(spark: SparkSession, batch: DataFrame, state_path: str, ids_path: str,
                       buckets: int = 16) -> None:
     """Fold one batch of bronze trade rows onto the stored position state."""
-    trades = eligible_trades(SV.silver_trades(batch))
+    trades = eligible_trades(SV.silver_trades(batch)).withColumn("id_range", _id_range())
     if table_exists(spark, ids_path):
-        applied = spark.read.parquet(ids_path).select("trade_id")
-        trades = trades.join(applied, "trade_id", "left_anti")
+        # Only the id ranges this batch touches are read (partition pruning);
+        # a batch touching more than MAX_PRUNED_RANGES ranges reads them all.
+        touched = [r[0] for r in trades.select("id_range").distinct()
+                   .limit(MAX_PRUNED_RANGES + 1).collect()]
+        applied = spark.read.parquet(ids_path)
+        if len(touched) <= MAX_PRUNED_RANGES:
+            applied = applied.filter(F.col("id_range").isin(touched))
+        trades = trades.join(applied.select("trade_id", "id_range"), ["trade_id", "id_range"],
+                             "left_anti")
     trades = trades.checkpoint(eager=True)
     if trades.isEmpty():
         return
@@ -62,9 +79,10 @@ def apply_trade_batch(spark: SparkSession, batch: DataFrame, state_path: str, id
         stored = read_keyed(spark, state_path)
         keys = trades.select(*KEYS).distinct()
         opening = stored.join(keys, [stored[k].eqNullSafe(keys[k]) for k in KEYS], "left_semi")
-    state = fold_state(trades, opening)
+    state = fold_state(trades.drop("id_range"), opening)
     upsert(spark, state_path, state, KEYS, [], buckets, prefer_stored_on_tie=False)
-    insert_new(spark, ids_path, trades.select("trade_id"), ["trade_id"], buckets)
+    trades.select("trade_id", "id_range").write.mode("append").partitionBy("id_range") \
+        .parquet(ids_path)
 
 
 def start_live_positions(spark: SparkSession, trades: DataFrame, root: str,
