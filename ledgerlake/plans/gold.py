@@ -271,6 +271,35 @@ def account_performance(portfolio: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
+def ticker_daily_flow(trades: DataFrame) -> DataFrame:
+    """Order flow per ticker and UTC trade date: sides, shares, value and accounts.
+
+    ``net_shares`` is bought minus sold; ``traded_value`` sums the rounded trade
+    values of both sides; ``accounts`` counts distinct trading accounts
+    exactly. Trades without a time are left out; a null ticker is a group.
+    """
+    rows = trades.filter(F.col("traded_at").isNotNull()).withColumn(
+        "__value", money(F.col("quantity") * F.col("price")))
+    buy, sell = _side("BUY"), _side("SELL")
+    agg = rows.groupBy("ticker", F.to_date("traded_at").alias("trade_date")).agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.count_if(buy).alias("buys"),
+        F.count_if(sell).alias("sells"),
+        F.coalesce(F.sum(F.when(buy, F.col("quantity"))), F.lit(0)).alias("shares_bought"),
+        F.coalesce(F.sum(F.when(sell, F.col("quantity"))), F.lit(0)).alias("shares_sold"),
+        F.coalesce(F.sum(F.when(buy | sell, F.col("__value"))), F.lit(0)).alias("traded_value"),
+        F.count_distinct("account_id").alias("accounts"),
+    )
+    return agg.select(
+        "ticker", "trade_date",
+        *[F.col(c).cast("long").alias(c) for c in ("trades", "buys", "sells",
+                                                   "shares_bought", "shares_sold")],
+        (F.col("shares_bought") - F.col("shares_sold")).cast("long").alias("net_shares"),
+        F.col("traded_value").cast(S.MONEY).alias("traded_value"),
+        F.col("accounts").cast("long").alias("accounts"),
+    )
+
+
 # -- jobs: (spark, source_dir) -> DataFrame ---------------------------------
 
 def _silver(spark: SparkSession, source_dir: str):
@@ -307,6 +336,10 @@ def account_performance_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                trading_activity(trades, accounts))
 
 
+def ticker_daily_flow_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ticker_daily_flow(_silver(spark, source_dir)[0])
+
+
 def account_lifetime_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     trades, _, accounts, _ = _silver(spark, source_dir)
     return account_lifetime_activity(trading_activity(trades, accounts))

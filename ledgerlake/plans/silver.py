@@ -141,9 +141,10 @@ def silver_market_prices(bronze_prices: DataFrame) -> DataFrame:
     )
 
 
-def unwrap_position_changes(changes: DataFrame) -> DataFrame:
+def unwrap_changes(changes: DataFrame, fields=S.POSITION_FIELDS) -> DataFrame:
     """Flatten change envelopes to row images, as the connector's unwrap step does.
 
+    ``changes`` has ``op, ts_ms, before, after`` with the row-image ``fields``.
     A delete carries its ``before`` image, every other op its ``after`` image;
     ``__deleted`` flags the deletes. Rows with no op or no image give no row.
     """
@@ -155,10 +156,15 @@ def unwrap_position_changes(changes: DataFrame) -> DataFrame:
         F.col("op").alias("_cdc_op"),
         "ts_ms",
     ).filter(F.col("img").isNotNull())
-    return flat.select(*[F.col(f"img.{n}").alias(n) for n, _ in S.POSITION_FIELDS],
+    return flat.select(*[F.col(f"img.{n}").alias(n) for n, _ in fields],
                        "__deleted", "_cdc_op", "ts_ms")
 
 
+def unwrap_position_changes(changes: DataFrame) -> DataFrame:
+    """Position change envelopes flattened to position row images."""
+    return unwrap_changes(changes, S.POSITION_FIELDS)
+
+
 def positions_from_changes(changes: DataFrame) -> DataFrame:
     """Open positions straight from change envelopes (delete envelopes ignored)."""
     after = changes.filter(F.col("op").isin("r", "c", "u") & F.col("after").isNotNull()
