@@ -180,6 +180,9 @@ def start_table_stream(source: DataFrame, table: str, layout: IngestLayout,
     topic = S.TOPIC_TABLES[table][0]
     rows = bronze_rows(dedupe_messages(source.filter(F.col("topic") == topic), dedupe_delay), table)
     rows, parts = _partitioned(rows, table)
+    if parts:
+        # One writer per storage partition and batch: no small-file spray.
+        rows = rows.repartition(*parts)
     w = (rows.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", layout.checkpoint(table)).queryName(f"ingest_{table}"))
     if parts:
