@@ -217,12 +217,15 @@ def fold_state(trades: DataFrame, opening: DataFrame | None = None,
         counts = _trade_events(trades).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
         hot = counts.filter(F.col("n") > hot_rows).select(*KEYS)
         if not hot.isEmpty():
-            hot = hot.checkpoint(eager=True)  # at most (trades / hot_rows) keys
+            # At most (trades / hot_rows) keys: a proven bound, so the hot-key
+            # list is broadcast and the hot trades never shuffle on their key.
+            hot = F.broadcast(hot.checkpoint(eager=True))
             hot_events = _trade_events(_join_keys(trades, hot, "left_semi"))
             hot_open = None
             if opening is not None:
-                hot_open = _opening_units(_join_keys(opening, hot, "left_semi"))
-                hot_events = _after_marks(hot_events, hot_open)
+                hot_open = _opening_units(_join_keys(opening, hot, "left_semi")) \
+                    .checkpoint(eager=True)
+                hot_events = _after_marks(hot_events, F.broadcast(hot_open))
                 opening = _join_keys(opening, hot, "left_anti")
             from ledgerlake.operators.ledger_chunks import fold_hot_keys
             units = fold_hot_keys(hot_events, hot_open, hot_rows, n)

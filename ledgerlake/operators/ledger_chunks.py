@@ -219,7 +219,9 @@ def fold_hot_keys(events: DataFrame, opening: DataFrame | None, hot_rows: int,
 
     span = (F.col("t1") - F.col("t0") + 1).cast(_DEC)
     chunk = F.floor((F.col("ts") - F.col("t0")).cast(_DEC) * F.col("n_chunks") / span).cast("long")
-    ev = _join(events, stats.select(*KEYS, "t0", "t1", "n_chunks"), "inner") \
+    # One row per hot key (at most trades / hot_rows rows): broadcast, so the
+    # hot trades are tagged with their chunk without shuffling on the key.
+    ev = _join(events, F.broadcast(stats.select(*KEYS, "t0", "t1", "n_chunks")), "inner") \
         .withColumn("chunk", chunk).drop("t0", "t1", "n_chunks")
 
     # Per-chunk share sums and minimum prefixes (one window per chunk).

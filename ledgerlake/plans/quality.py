@@ -151,10 +151,16 @@ def _duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _orphans(df: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Rows whose non-null account_id is no account.
+
+    Rows are counted per account first (map-side combined), so a hot account
+    reaches the anti-join as one row, not as all of its rows.
+    """
     ids = accounts.select("account_id").filter(F.col("account_id").isNotNull()).distinct()
-    rows = df.select("account_id").filter(F.col("account_id").isNotNull())
-    return rows.join(ids, "account_id", "left_anti").agg(
-        F.count(F.lit(1)).cast("long").alias("failures"))
+    per_account = (df.select("account_id").filter(F.col("account_id").isNotNull())
+                   .groupBy("account_id").agg(F.count(F.lit(1)).alias("n")))
+    return per_account.join(ids, "account_id", "left_anti").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("failures"))
 
 
 def key_constraint_checks(trades: DataFrame, positions: DataFrame,
