@@ -77,17 +77,37 @@ def mark_to_market(positions: DataFrame, accounts: DataFrame, prices: DataFrame)
     )
 
 
-def portfolio_summary(positions: DataFrame, accounts: DataFrame, prices: DataFrame) -> DataFrame:
-    """Gold portfolio summary, sorted by unrealised profit (largest first)."""
-    return mark_to_market(positions, accounts, prices)
+# Report orders of the marts, for callers that want sorted output (a global
+# sort is a range-partitioning shuffle, so it is opt-in).
+REPORT_ORDER = {
+    "portfolio_summary": lambda: [F.col("unrealized_pnl").desc_nulls_last()],
+    "trading_activity": lambda: [F.col("account_id").asc(), F.col("total_trades").desc()],
+    "price_analytics": lambda: [F.col("ticker").asc(), F.col("price_date").desc()],
+    "account_performance": lambda: [F.col("performance_rank").asc()],
+}
+
+
+def in_report_order(df: DataFrame, mart: str) -> DataFrame:
+    """``df`` sorted the way the mart's report lists it."""
+    return df.orderBy(*REPORT_ORDER[mart]())
+
+
+def portfolio_summary(positions: DataFrame, accounts: DataFrame, prices: DataFrame,
+                      ordered: bool = False) -> DataFrame:
+    """Gold portfolio summary; ``ordered`` sorts by unrealised profit, largest first."""
+    out = mark_to_market(positions, accounts, prices)
+    return in_report_order(out, "portfolio_summary") if ordered else out
 
 
 def _side(side: str) -> Column:
     return F.col("trade_type") == side
 
 
-def trading_activity(trades: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Buy and sell statistics per (account, ticker) with rank and share of trades."""
+def trading_activity(trades: DataFrame, accounts: DataFrame, ordered: bool = False) -> DataFrame:
+    """Buy and sell statistics per (account, ticker) with rank and share of trades.
+
+    ``ordered`` sorts by account, then most trades first.
+    """
     value = money(F.col("quantity") * F.col("price"))
     buy, sell = _side("BUY"), _side("SELL")
     per_key = trades.withColumn("__value", value).groupBy("account_id", "ticker").agg(
@@ -122,8 +142,8 @@ def trading_activity(trades: DataFrame, accounts: DataFrame) -> DataFrame:
         ratio(whole(F.col("total_trades")), whole(account_total), 1, scale_by=100)
         .alias("pct_of_account_trades"),
     )
-    ranked = global_rank(shaped, "total_trades", "activity_rank")
-    return ranked.select(*ACTIVITY_COLUMNS)
+    ranked = global_rank(shaped, "total_trades", "activity_rank").select(*ACTIVITY_COLUMNS)
+    return in_report_order(ranked, "trading_activity") if ordered else ranked
 
 
 ACTIVITY_COLUMNS = [
@@ -162,8 +182,12 @@ def daily_bars(prices: DataFrame, chronological: bool = False) -> DataFrame:
     )
 
 
-def price_analytics(prices: DataFrame, chronological: bool = False, window: int = 7) -> DataFrame:
-    """Daily bars with moving averages, momentum, volume rank and day-over-day change."""
+def price_analytics(prices: DataFrame, chronological: bool = False, window: int = 7,
+                    ordered: bool = False) -> DataFrame:
+    """Daily bars with moving averages, momentum, volume rank and day-over-day change.
+
+    ``ordered`` sorts by ticker, newest day first.
+    """
     bars = daily_bars(prices, chronological)
     by_day = Window.partitionBy("ticker").orderBy("price_date")
     frame = by_day.rowsBetween(-(window - 1), Window.currentRow)
@@ -181,7 +205,7 @@ def price_analytics(prices: DataFrame, chronological: bool = False, window: int
         prev.alias("prev_day_close"),
     )
     ranked = rank_within(with_frames, ["price_date"], "day_volume", "volume_rank_today")
-    return ranked.select(
+    out = ranked.select(
         "ticker", "price_date",
         F.col("day_open").cast(S.PRICE).alias("day_open"),
         F.col("day_high").cast(S.PRICE).alias("day_high"),
@@ -197,6 +221,7 @@ def price_analytics(prices: DataFrame, chronological: bool = False, window: int
         F.round(F.col("day_close") - F.col("prev_day_close"), 4).cast(S.PRICE)
         .alias("day_over_day_change"),
     )
+    return in_report_order(out, "price_analytics") if ordered else out
 
 
 def _activity_rollup(activity: DataFrame) -> DataFrame:
@@ -228,8 +253,12 @@ def account_lifetime_activity(activity: DataFrame) -> DataFrame:
     )
 
 
-def account_performance(portfolio: DataFrame, activity: DataFrame) -> DataFrame:
-    """Roll portfolio rows and lifetime activity up to accounts, labelled and ranked."""
+def account_performance(portfolio: DataFrame, activity: DataFrame,
+                        ordered: bool = False) -> DataFrame:
+    """Roll portfolio rows and lifetime activity up to accounts, labelled and ranked.
+
+    ``ordered`` sorts by performance rank.
+    """
     held = portfolio.groupBy("account_id").agg(
         F.max("owner_name").alias("owner_name"),
         F.max("email").alias("email"),
@@ -252,7 +281,7 @@ def account_performance(portfolio: DataFrame, activity: DataFrame) -> DataFrame:
              .when(r >= -5, "SLIGHT LOSS").otherwise("SIGNIFICANT LOSS"))
     ranked = global_rank(shaped.withColumn("performance_label", label),
                          "portfolio_return_pct", "performance_rank")
-    return ranked.select(
+    out = ranked.select(
         "account_id", "owner_name", "email",
         F.col("stocks_held").cast("long"),
         F.col("total_invested").cast(S.MONEY),
@@ -269,6 +298,7 @@ def account_performance(portfolio: DataFrame, activity: DataFrame) -> DataFrame:
         "first_ever_trade", "last_ever_trade",
         "performance_label", "performance_rank",
     )
+    return in_report_order(out, "account_performance") if ordered else out
 
 
 def ticker_daily_flow(trades: DataFrame) -> DataFrame:

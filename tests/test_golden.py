@@ -175,3 +175,14 @@ def test_only_the_missing_cost_check_fails(spark, tables):
     assert len(checks) == 30
     failed = [(r.table_name, r.check_name, r.column_name) for r in checks if r.status == "FAIL"]
     assert failed == [("silver_positions", "not_null", "avg_buy_price")]
+
+
+def test_report_orders(tables):
+    _, st, sp, sa, sm = tables
+    pnl = [r.unrealized_pnl for r in gold.portfolio_summary(sp, sa, sm, ordered=True).collect()]
+    assert pnl == [D("80.00"), D("0.00"), D("-60.00"), None]
+    perf = gold.account_performance(gold.portfolio_summary(sp, sa, sm),
+                                    gold.trading_activity(st, sa), ordered=True).collect()
+    assert [r.performance_rank for r in perf] == [1, 2, 3]
+    act = gold.trading_activity(st, sa, ordered=True).collect()
+    assert [(r.account_id, r.total_trades) for r in act] == [(1, 3), (1, 1), (2, 1), (2, 1)]
