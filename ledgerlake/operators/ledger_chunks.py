@@ -249,7 +249,7 @@ def fold_hot_keys(events: DataFrame, opening: DataFrame | None, hot_rows: int,
     rows = _join(ev, scan.select(*KEYS, "chunk", "s_in", "have_in"), "inner", ["chunk"]) \
         .checkpoint(eager=True)  # the hot keys' trades, read once per round from here
 
-    # Round 0: every chunk folds from the key's cost range, except the first,
+    # First pass: every chunk folds from the key's cost range, except the first,
     # which opens with the known opening cost.
     first = F.col("chunk") == F.min("chunk").over(Window.partitionBy(*KEYS))
     exact_open = first & F.col("have0")
