@@ -63,6 +63,11 @@ def _units(c) -> F.Column:
     return (c * F.lit(UNIT)).cast("long")
 
 
+def trade_events(trades: DataFrame) -> DataFrame:
+    """Eligible trades as fold events: side (1 BUY, 2 SELL), time and amounts in units."""
+    return _trade_events(trades)
+
+
 def _trade_events(trades: DataFrame) -> DataFrame:
     t = eligible_trades(trades)
     return t.select(

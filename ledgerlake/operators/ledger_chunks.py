@@ -181,14 +181,12 @@ def _chunk_pass(rows: DataFrame, partitions: int) -> DataFrame:
     return ordered.mapInArrow(_fold_chunks, _CHUNK_SCHEMA)
 
 
-def fold_hot_keys(events: DataFrame, opening: DataFrame | None, hot_rows: int,
-                  partitions: int) -> DataFrame:
-    """Fold the trade events of hot keys; returns one state row per key.
+def key_stats(events: DataFrame, opening: DataFrame | None, hot_rows: int = 1) -> DataFrame:
+    """Per key: time span, chunk count, opening state and the cost range of its BUYs.
 
     ``events``: ``account_id, ticker, kind (1 BUY, 2 SELL), ts, trade_id,
-    qty_units, price_units``, already without trades at or before a key's
-    mark. ``opening``: ``account_id, ticker, has_holding, shares_units,
-    cost_units, last_us, mark_ts, mark_id`` or None.
+    qty_units, price_units``. ``opening``: ``account_id, ticker, has_holding,
+    shares_units, cost_units, last_us, mark_ts, mark_id`` or None.
     """
     buy = F.col("kind") == 1
     stats = events.groupBy(*KEYS).agg(
@@ -216,14 +214,18 @@ def fold_hot_keys(events: DataFrame, opening: DataFrame | None, hot_rows: int,
         F.least(F.col("p_lo"), open_cost).alias("c_lo"),
         F.greatest(F.col("p_hi"), open_cost).alias("c_hi"),
     ).checkpoint(eager=True)
+    return stats
 
-    span = (F.col("t1") - F.col("t0") + 1).cast(_DEC)
-    chunk = F.floor((F.col("ts") - F.col("t0")).cast(_DEC) * F.col("n_chunks") / span).cast("long")
-    # One row per hot key (at most trades / hot_rows rows): broadcast, so the
-    # hot trades are tagged with their chunk without shuffling on the key.
-    ev = _join(events, F.broadcast(stats.select(*KEYS, "t0", "t1", "n_chunks")), "inner") \
-        .withColumn("chunk", chunk).drop("t0", "t1", "n_chunks")
 
+
+def resolve_chunks(ev: DataFrame, stats: DataFrame, partitions: int):
+    """Exact closing state of every (key, chunk) of ``ev`` (events with a ``chunk``).
+
+    Returns ``(chunks, scan)``: per chunk the closing shares, whether it holds a
+    BUY, the last holding update and the exact closing cost (``lo_end``); and
+    per chunk its opening shares, holding flag and last event.
+    """
+    buy = F.col("kind") == 1
     # Per-chunk share sums and minimum prefixes (one window per chunk).
     d = F.when(buy, F.col("qty_units")).otherwise(-F.col("qty_units")).cast(_DEC)
     within = Window.partitionBy(*KEYS, "chunk").orderBy("ts", "trade_id") \
@@ -247,7 +249,7 @@ def fold_hot_keys(events: DataFrame, opening: DataFrame | None, hot_rows: int,
     ).checkpoint(eager=True)
 
     rows = _join(ev, scan.select(*KEYS, "chunk", "s_in", "have_in"), "inner", ["chunk"]) \
-        .checkpoint(eager=True)  # the hot keys' trades, read once per round from here
+        .checkpoint(eager=True)  # the trades, read by both passes from here
 
     # First pass: every chunk folds from the key's cost range, except the first,
     # which opens with the known opening cost.
@@ -285,6 +287,25 @@ def fold_hot_keys(events: DataFrame, opening: DataFrame | None, hot_rows: int,
                   .drop("__exact", "run"))
     chunks = chunks.checkpoint(eager=True)
 
+    return chunks, scan
+
+
+def fold_hot_keys(events: DataFrame, opening: DataFrame | None, hot_rows: int,
+                  partitions: int) -> DataFrame:
+    """Fold the trade events of hot keys; returns one state row per key.
+
+    ``events`` (see :func:`key_stats`) come already without trades at or
+    before a key's mark.
+    """
+    stats = key_stats(events, opening, hot_rows)
+    span = (F.col("t1") - F.col("t0") + 1).cast(_DEC)
+    chunk = F.floor((F.col("ts") - F.col("t0")).cast(_DEC) * F.col("n_chunks") / span).cast("long")
+    # One row per hot key (at most trades / hot_rows rows): broadcast, so the
+    # hot trades are tagged with their chunk without shuffling on the key.
+    ev = _join(events, F.broadcast(stats.select(*KEYS, "t0", "t1", "n_chunks")), "inner") \
+        .withColumn("chunk", chunk).drop("t0", "t1", "n_chunks")
+
+    chunks, scan = resolve_chunks(ev, stats, partitions)
     last = Window.partitionBy(*KEYS)
     resolved = chunks.select(
         *KEYS, F.max_by("lo_end", "chunk").over(last).alias("final_cost")).distinct()
@@ -311,3 +332,25 @@ def fold_hot_keys(events: DataFrame, opening: DataFrame | None, hot_rows: int,
         F.when(F.col("has_holding"), F.col("last_us")).alias("last_updated_us"),
         "mark_ts", "mark_id")
     return folded.unionByName(untouched)
+
+
+DAY_US = 86_400_000_000
+
+
+def daily_states(events: DataFrame, partitions: int) -> DataFrame:
+    """Closing holding of every (key, UTC day) on which the key traded.
+
+    The days are the chunks, so each day's closing cost is exact and days fold
+    in parallel wherever the inventory turned over (see :func:`resolve_chunks`).
+    """
+    stats = key_stats(events, None)
+    ev = events.withColumn("chunk", F.floor(F.col("ts") / F.lit(DAY_US)).cast("long"))
+    chunks, scan = resolve_chunks(ev, stats, partitions)
+    j = _join(chunks, scan.select(*KEYS, "chunk", "have_in"), "inner", ["chunk"])
+    holding = F.col("have_in") | F.col("has_buy")
+    return j.select(
+        *KEYS, F.date_from_unix_date(F.col("chunk").cast("int")).alias("day"),
+        holding.alias("has_holding"),
+        F.when(holding, F.col("s_out")).alias("shares_units"),
+        F.when(holding, F.col("lo_end")).alias("cost_units"),
+    )

@@ -12,12 +12,16 @@
 from __future__ import annotations
 
 import logging
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake import schemas as S
-from ledgerlake.operators.ledger import eligible_trades, replay_holdings
+from ledgerlake.functions import money
+from ledgerlake.operators.ledger import eligible_trades, replay_holdings, trade_events
+from ledgerlake.operators.ledger_chunks import daily_states
 from ledgerlake.operators.upsert import read_keyed, table_exists, upsert
 from ledgerlake.plans import gold
 from ledgerlake.plans import silver as SV
@@ -97,6 +101,62 @@ def position_reconciliation(captured: DataFrame, holdings: DataFrame) -> DataFra
     )
 
 
+def _fill_forward(df: DataFrame, keys: list[str], day: str, last_day) -> DataFrame:
+    """One row per key and date from each row's ``day`` up to the key's next row
+    (or ``last_day``), carrying the row's values."""
+    nxt = F.lead(day).over(Window.partitionBy(*keys).orderBy(day))
+    until = F.coalesce(F.date_sub(nxt, 1), F.lit(last_day))
+    return df.withColumn("__until", until).filter(F.col(day) <= F.col("__until")) \
+        .withColumn("d", F.explode(F.sequence(F.col(day), F.col("__until")))) \
+        .drop("__until", day)
+
+
+def account_daily_equity(trades: DataFrame, prices: DataFrame) -> DataFrame:
+    """End-of-day value per account over the trading days, from the trade record.
+
+    Holdings are replayed from the trades with an exact closing state per key
+    and day; each trading day (a date with quotes) values the holding at the
+    ticker's last close on or before that day. ``cost_basis`` and
+    ``unrealized_pnl`` follow the portfolio summary's rounding.
+    """
+    n = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Sold-out days stay in, so the forward fill stops a holding where it ends.
+    states = daily_states(trade_events(trades), n).filter(F.col("has_holding"))
+    closes = prices.groupBy("ticker", F.to_date("fetched_at").alias("qday")).agg(
+        F.max_by("close_price", F.struct("fetched_at", "_ingested_at", "close_price"))
+        .alias("close"))
+    calendar = closes.select(F.col("qday").alias("d")).distinct()
+    last_day = calendar.agg(F.max("d")).collect()[0][0]  # one value
+    if last_day is None:
+        return trades.sparkSession.createDataFrame([], EQUITY)
+    held = _fill_forward(states, ["account_id", "ticker"], "day", last_day) \
+        .filter(F.col("shares_units") > 0)
+    marks = _fill_forward(closes, ["ticker"], "qday", last_day)
+    days = held.join(F.broadcast(calendar), "d", "left_semi")  # one row per trading day
+    valued = days.join(marks, ["ticker", "d"], "inner")
+    unit = F.lit(Decimal("0.0001"))
+    shares = F.col("shares_units").cast(T.DecimalType(20, 0)) * unit
+    cost = F.col("cost_units").cast(T.DecimalType(20, 0)) * unit
+    rows = valued.select(
+        "account_id", "d",
+        money(shares * F.col("close")).alias("mv"),
+        money(shares * cost).alias("cb"),
+        money((F.col("close") - cost) * shares).alias("up"))
+    out = rows.groupBy("account_id", F.col("d").alias("equity_date")).agg(
+        F.count(F.lit(1)).cast("long").alias("positions_held"),
+        F.sum("mv").cast(S.MONEY).alias("market_value"),
+        F.sum("cb").cast(S.MONEY).alias("cost_basis"),
+        F.sum("up").cast(S.MONEY).alias("unrealized_pnl"))
+    return out
+
+
+EQUITY = T.StructType([
+    T.StructField("account_id", S.LONG), T.StructField("equity_date", S.DATE),
+    T.StructField("positions_held", S.LONG), T.StructField("market_value", S.MONEY),
+    T.StructField("cost_basis", S.MONEY), T.StructField("unrealized_pnl", S.MONEY),
+])
+
+
 # -- jobs: (spark, source_dir) -> DataFrame ---------------------------------
 
 def _trades(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,6 +178,11 @@ def ledger_portfolio_summary_job(spark: SparkSession, source_dir: str) -> DataFr
     return ledger_portfolio_summary(position_ledger(_trades(spark, source_dir)), accounts, prices)
 
 
+def account_daily_equity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    prices = SV.silver_market_prices(read_bronze_table(spark, source_dir, "market_prices"))
+    return account_daily_equity(_trades(spark, source_dir), prices)
+
+
 def position_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
     captured = SV.silver_positions(read_bronze_table(spark, source_dir, "positions"))
     return position_reconciliation(captured, position_ledger(_trades(spark, source_dir)))
