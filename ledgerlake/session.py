@@ -69,7 +69,8 @@ def local_path(path: str) -> str:
 
 def build_session(master: str = "local[*]", app: str = "ledgerlake",
                   shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings the jobs assume (UTC, ANSI, AQE on)."""
+    """A session with the settings the jobs assume (UTC, ANSI, AQE with skew
+    splitting, RocksDB streaming state)."""
     spark = (
         SparkSession.builder.master(master)
         .appName(app)
@@ -78,6 +79,9 @@ def build_session(master: str = "local[*]", app: str = "ledgerlake",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        # Streaming state (deduplication keys) lives in RocksDB, off the JVM heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

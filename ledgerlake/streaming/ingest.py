@@ -45,17 +45,21 @@ INGEST_TABLES = tuple(S.TOPIC_TABLES)
 
 def message_stream(spark: SparkSession, path: str | None = None, glob: str | None = None,
                    kafka_options: Mapping[str, str] | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None,
+                   max_offsets_per_trigger: int | None = None) -> DataFrame:
     """The broker records as a stream.
 
     With ``kafka_options`` (``kafka.bootstrap.servers``, ``subscribe``, ...)
-    this is Spark's Kafka source from the earliest offset with headers;
-    otherwise a file stream of Parquet files in the same record layout at
-    ``path`` (optionally filtered by the file-name pattern ``glob``).
+    this is Spark's Kafka source from the earliest offset with headers, with
+    ``max_offsets_per_trigger`` bounding a micro-batch; otherwise a file stream
+    of Parquet files in the same record layout at ``path`` (optionally
+    filtered by the file-name pattern ``glob``).
     """
     ensure_utc(spark)
     if kafka_options:
         opts = {"startingOffsets": "earliest", "includeHeaders": "true", **kafka_options}
+        if max_offsets_per_trigger:
+            opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
         return spark.readStream.format("kafka").options(**opts).load()
     reader = spark.readStream.schema(S.KAFKA_MESSAGE)
     if glob:
