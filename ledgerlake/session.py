@@ -13,7 +13,6 @@ setting gets a private temporary folder, which is what tests use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,15 +57,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/ledgerlake/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def build_session(master: str = "local[*]", app: str = "ledgerlake",
                   shuffle_partitions: int = 8) -> SparkSession:
     """A session with the settings the jobs assume (UTC, ANSI, AQE with skew
