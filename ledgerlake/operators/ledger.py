@@ -249,6 +249,88 @@ def fold_state(trades: DataFrame, opening: DataFrame | None = None,
     )
 
 
+_DAY_OUT = pa.schema([
+    ("account_id", pa.int64()), ("ticker", pa.string()), ("day", pa.int32()),
+    ("has_holding", pa.bool_()), ("shares_units", pa.int64()), ("cost_units", pa.int64()),
+])
+_DAY_SCHEMA = T.StructType([
+    T.StructField("account_id", S.LONG), T.StructField("ticker", S.STR),
+    T.StructField("day", T.IntegerType()), T.StructField("has_holding", T.BooleanType()),
+    T.StructField("shares_units", S.LONG), T.StructField("cost_units", S.LONG),
+])
+_DAY_US = 86_400_000_000
+
+
+def _fold_daily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Like :func:`_fold_batches`, emitting each key's state at the end of each UTC day."""
+    out = {f: [] for f in _DAY_OUT.names}
+    cur = None
+    have = False
+    shares = cost = 0
+
+    def emit():
+        if cur is not None:
+            out["account_id"].append(cur[0])
+            out["ticker"].append(cur[1])
+            out["day"].append(cur[2])
+            out["has_holding"].append(have)
+            out["shares_units"].append(shares if have else None)
+            out["cost_units"].append(cost if have else None)
+
+    names = ("account_id", "ticker", "kind", "ts", "qty_units", "price_units")
+    for batch in batches:
+        cols = [batch.column(n).to_pylist() for n in names]
+        for acct, tick, kind, ts, q, p in zip(*cols):
+            day = ts // _DAY_US
+            if cur is None or (acct, tick) != cur[:2]:
+                emit()
+                have, shares, cost = False, 0, 0
+                cur = (acct, tick, day)
+            elif day != cur[2]:
+                emit()
+                cur = (acct, tick, day)
+            if kind == 1:
+                if not have or shares == 0:
+                    cost = p
+                else:
+                    total = shares + q
+                    cost = (2 * (shares * cost + q * p) + total) // (2 * total)
+                have, shares = True, shares + q
+            elif have:
+                shares = shares - q if shares > q else 0
+        if len(out["day"]) >= 10_000:
+            yield pa.RecordBatch.from_pydict(out, schema=_DAY_OUT)
+            out = {f: [] for f in _DAY_OUT.names}
+    emit()
+    if out["day"]:
+        yield pa.RecordBatch.from_pydict(out, schema=_DAY_OUT)
+
+
+def daily_holdings(trades: DataFrame, partitions: int | None = None,
+                   hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+    """Closing holding of each (account, ticker) on every UTC day it traded.
+
+    Returns ``account_id, ticker, day, has_holding, shares_units, cost_units``
+    (amounts in 0.0001 units). Ordinary keys take one sorted pass; keys with
+    more than ``hot_rows`` trades fold their days in parallel.
+    """
+    n = partitions or int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    events = _trade_events(trades)
+    hot_part = None
+    if hot_rows:
+        counts = events.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
+        hot = counts.filter(F.col("n") > hot_rows).select(*KEYS)
+        if not hot.isEmpty():
+            hot = F.broadcast(hot.checkpoint(eager=True))
+            from ledgerlake.operators.ledger_chunks import daily_states
+            hot_part = daily_states(_join_keys(events, hot, "left_semi"), n)
+            events = _join_keys(events, hot, "left_anti")
+    cold = (events.repartition(n, *KEYS).sortWithinPartitions(*KEYS, "ts", "trade_id")
+            .mapInArrow(_fold_daily, _DAY_SCHEMA)
+            .withColumn("day", F.date_from_unix_date("day")))
+    return cold if hot_part is None else cold.unionByName(hot_part)
+
+
 def replay_holdings(trades: DataFrame, opening: DataFrame | None = None,
                     partitions: int | None = None,
                     hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:

@@ -20,8 +20,7 @@ from pyspark.sql import types as T
 
 from ledgerlake import schemas as S
 from ledgerlake.functions import money
-from ledgerlake.operators.ledger import eligible_trades, replay_holdings, trade_events
-from ledgerlake.operators.ledger_chunks import daily_states
+from ledgerlake.operators.ledger import daily_holdings, eligible_trades, replay_holdings
 from ledgerlake.operators.upsert import read_keyed, table_exists, upsert
 from ledgerlake.plans import gold
 from ledgerlake.plans import silver as SV
@@ -119,9 +118,8 @@ def account_daily_equity(trades: DataFrame, prices: DataFrame) -> DataFrame:
     ticker's last close on or before that day. ``cost_basis`` and
     ``unrealized_pnl`` follow the portfolio summary's rounding.
     """
-    n = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Sold-out days stay in, so the forward fill stops a holding where it ends.
-    states = daily_states(trade_events(trades), n).filter(F.col("has_holding"))
+    states = daily_holdings(trades).filter(F.col("has_holding"))
     closes = prices.groupBy("ticker", F.to_date("fetched_at").alias("qday")).agg(
         F.max_by("close_price", F.struct("fetched_at", "_ingested_at", "close_price"))
         .alias("close"))

@@ -121,3 +121,14 @@ def test_hot_key_with_inventory_turnover(spark):
             for i in range(3000)]
     df = spark.createDataFrame(rows, SCHEMA)
     assert _state(fold_state(df, hot_rows=100, partitions=8)) == _state(fold_state(df, hot_rows=None))
+
+
+def test_daily_states_of_hot_keys_match_one_pass(spark):
+    from ledgerlake.operators.ledger import daily_holdings
+    rnd = random.Random(13)
+    rows = [(i, rnd.choice([1, 1, 2]), rnd.choice(["H", "H", None]), rnd.choice(["BUY", "SELL"]),
+             rnd.randint(1, 3000), Decimal(rnd.randint(10_000, 30_000)) / 10_000,
+             T0 + timedelta(hours=rnd.randint(0, 24 * 20))) for i in range(2500)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    one = {tuple(r) for r in daily_holdings(df, hot_rows=None).collect()}
+    assert {tuple(r) for r in daily_holdings(df, hot_rows=100, partitions=4).collect()} == one
