@@ -55,10 +55,11 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[s
     wins when ``prefer_stored_on_tie`` (which makes a repeated upsert a no-op).
     ``incoming`` must have the stored table's columns.
     """
-    tagged = with_bucket(incoming, keys, buckets)
     if not table_exists(spark, path):
         write_keyed(incoming, path, keys, buckets)
         return
+    # Computed once: the touched buckets and the merge both read this copy.
+    tagged = with_bucket(incoming, keys, buckets).checkpoint(eager=True)
     touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]  # at most `buckets`
     if not touched:
         return

@@ -20,7 +20,12 @@ from pyspark.sql import types as T
 
 from ledgerlake import schemas as S
 from ledgerlake.functions import money
-from ledgerlake.operators.ledger import daily_holdings, eligible_trades, replay_holdings
+from ledgerlake.operators.ledger import (
+    HOT_KEY_ROWS,
+    daily_holdings,
+    eligible_trades,
+    replay_holdings,
+)
 from ledgerlake.operators.upsert import read_keyed, table_exists, upsert
 from ledgerlake.plans import gold
 from ledgerlake.plans import silver as SV
@@ -54,6 +59,10 @@ def position_ledger_by_period(spark: SparkSession, trades: DataFrame, holdings_p
      .write.mode("overwrite").partitionBy("__month").parquet(staged))
     by_month = spark.read.parquet(staged)
     months = [r[0] for r in by_month.select("__month").distinct().orderBy("__month").collect()]
+    # Look for hot keys once for all periods rather than once per period.
+    hot = (by_month.groupBy("__month", *HOLDING_KEYS).agg(F.count(F.lit(1)).alias("n"))
+           .filter(F.col("n") > HOT_KEY_ROWS))
+    hot_rows = HOT_KEY_ROWS if not hot.isEmpty() else None
     for month in months:
         period = by_month.filter(F.col("__month") == month).drop("__month")
         opening = None
@@ -62,7 +71,7 @@ def position_ledger_by_period(spark: SparkSession, trades: DataFrame, holdings_p
             keys = period.select(*HOLDING_KEYS).distinct()
             opening = stored.join(keys, [stored[k].eqNullSafe(keys[k]) for k in HOLDING_KEYS],
                                   "left_semi")
-        folded = replay_holdings(period, opening).select(*HOLDING_COLUMNS)
+        folded = replay_holdings(period, opening, hot_rows=hot_rows).select(*HOLDING_COLUMNS)
         upsert(spark, holdings_path, folded, HOLDING_KEYS, [], buckets,
                prefer_stored_on_tie=False)
         log.info("holdings upserted for period %s", month)
