@@ -16,7 +16,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,15 +52,19 @@ class RefreshResult:
     failed: list
 
 
-def _write(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+def _write(df: DataFrame, path: str) -> int:
+    """Replace the table at ``path``; returns its row count, observed during the write."""
+    seen = Observation(f"rows:{path}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(seen.get["rows"])
 
 
-def build_warehouse(spark: SparkSession, bronze: Bronze, warehouse_dir: str) -> dict[str, DataFrame]:
-    """Write silver, then gold from the written silver; return the stored tables."""
+def build_warehouse(spark: SparkSession, bronze: Bronze, warehouse_dir: str):
+    """Write silver, then gold from the written silver.
+
+    Returns the stored tables (read back) and their row counts, which are
+    observed while writing, so no table is read again just to count it.
+    """
     root = warehouse_dir.rstrip("/")
     silver = {
         "silver_trades": SV.silver_trades(bronze.trades),
@@ -69,37 +73,32 @@ def build_warehouse(spark: SparkSession, bronze: Bronze, warehouse_dir: str) ->
         "silver_market_prices": SV.silver_market_prices(bronze.market_prices),
     }
     stored: dict[str, DataFrame] = {}
-    for name, df in silver.items():
-        _write(df, f"{root}/{name}")
-        stored[name] = spark.read.parquet(f"{root}/{name}")
-    portfolio = gold.portfolio_summary(stored["silver_positions"], stored["silver_accounts"],
-                                       stored["silver_market_prices"])
-    activity = gold.trading_activity(stored["silver_trades"], stored["silver_accounts"])
-    for name, df in (("gold_portfolio_summary", portfolio),
-                     ("gold_trading_activity", activity),
-                     ("gold_price_analytics", gold.price_analytics(stored["silver_market_prices"]))):
-        _write(df, f"{root}/{name}")
-        stored[name] = spark.read.parquet(f"{root}/{name}")
-    perf = gold.account_performance(stored["gold_portfolio_summary"],
-                                    stored["gold_trading_activity"])
-    _write(perf, f"{root}/gold_account_performance")
-    stored["gold_account_performance"] = spark.read.parquet(f"{root}/gold_account_performance")
-    return stored
+    counts: dict[str, int] = {}
 
+    def persist(name: str, df: DataFrame) -> None:
+        counts[name] = _write(df, f"{root}/{name}")
+        stored[name] = spark.read.parquet(f"{root}/{name}")
 
-COUNTS = T.StructType([T.StructField("table_name", S.STR), T.StructField("row_count", S.LONG)])
+    for name, df in silver.items():
+        persist(name, df)
+    persist("gold_portfolio_summary", gold.portfolio_summary(
+        stored["silver_positions"], stored["silver_accounts"], stored["silver_market_prices"]))
+    persist("gold_trading_activity", gold.trading_activity(
+        stored["silver_trades"], stored["silver_accounts"]))
+    persist("gold_price_analytics", gold.price_analytics(stored["silver_market_prices"]))
+    persist("gold_account_performance", gold.account_performance(
+        stored["gold_portfolio_summary"], stored["gold_trading_activity"]))
+    return stored, counts
 
 
-def table_counts(spark: SparkSession, tables: dict[str, DataFrame], names) -> DataFrame:
-    rows = [(n, tables[n].count()) for n in names]  # one small count per stored table
-    return spark.createDataFrame(rows, COUNTS)
+COUNTS = T.StructType([T.StructField("table_name", S.STR), T.StructField("row_count", S.LONG)])
 
 
 def refresh_warehouse(spark: SparkSession, bronze: Bronze, warehouse_dir: str,
                       fail_on_check: bool = True) -> RefreshResult:
     """Full refresh: eight tables, then the column checks over the stored tables."""
-    tables = build_warehouse(spark, bronze, warehouse_dir)
-    counts = table_counts(spark, tables, WAREHOUSE_TABLES)
+    tables, written = build_warehouse(spark, bronze, warehouse_dir)
+    counts = spark.createDataFrame([(n, written[n]) for n in WAREHOUSE_TABLES], COUNTS)
     checks = spark.createDataFrame(quality.column_checks(tables).collect(), quality.CHECK_REPORT)
     failed = [r.asDict() for r in checks.filter(F.col("status") == "FAIL").collect()]
     for r in failed:
