@@ -22,14 +22,23 @@ from pyspark.sql import types as T
 from ledgerlake.schemas import BALANCE, PRICE
 
 
+def strict_decimal(c: Column | str, dtype: T.DecimalType) -> Column:
+    """Decimal text -> ``dtype``; text that is not a number (or does not fit)
+    fails the job, whatever the session's ANSI setting."""
+    col = F.col(c) if isinstance(c, str) else c
+    parsed = col.try_cast(dtype)
+    bad = F.raise_error(F.concat(F.lit(f"not a {dtype.simpleString()}: "), col))
+    return F.when(col.isNotNull() & parsed.isNull(), bad.cast(dtype)).otherwise(parsed)
+
+
 def parse_price(c: Column | str) -> Column:
     """Decimal text with four places -> decimal(18,4); bad text fails the job."""
-    return F.col(c).cast(PRICE) if isinstance(c, str) else c.cast(PRICE)
+    return strict_decimal(c, PRICE)
 
 
 def parse_balance(c: Column | str) -> Column:
     """Decimal text with two places -> decimal(18,2); bad text fails the job."""
-    return F.col(c).cast(BALANCE) if isinstance(c, str) else c.cast(BALANCE)
+    return strict_decimal(c, BALANCE)
 
 
 def money(c: Column, places: int = 2, precision: int = 38) -> Column:

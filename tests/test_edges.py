@@ -73,11 +73,17 @@ def test_performance_labels(spark, pnl, label):
     assert (row.portfolio_return_pct, row.performance_label) == (D(pnl), label)
 
 
-def test_bad_decimal_text_fails_the_job(spark):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_bad_decimal_text_fails_the_job(spark, ansi):
     trades = spark.createDataFrame(
         [(1, 1, "X", "BUY", 1, "abc", 0, T0, S.TRADES_TOPIC, 0, 1, "c")], S.BRONZE_TRADES)
-    with pytest.raises(PySparkException):
-        silver.silver_trades(trades).collect()
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(PySparkException):
+            silver.silver_trades(trades).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def test_empty_bronze_fails_the_gate(spark):
