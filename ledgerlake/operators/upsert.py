@@ -26,7 +26,19 @@ from pyspark.sql import functions as F
 BUCKET = "bucket"
 
 
-def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+MAX_PRUNED_BUCKETS = 10_000
+
+
+def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int,
+                key_range: int | None = None) -> DataFrame:
+    """Tag rows with their storage bucket.
+
+    By default a hash of the key modulo ``buckets``. With ``key_range`` (one
+    integer key, such as a serial id) the bucket is ``key // key_range``, so
+    new keys land in new buckets and a merge of recent rows touches few of them.
+    """
+    if key_range:
+        return df.withColumn(BUCKET, F.floor(F.col(keys[0]) / F.lit(key_range)).cast("long"))
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
 
@@ -37,9 +49,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
 
 
-def write_keyed(df: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
+def write_keyed(df: DataFrame, path: str, keys: Sequence[str], buckets: int,
+                key_range: int | None = None) -> None:
     """Write ``df`` as a new bucketed table at ``path`` (replacing any table there)."""
-    (with_bucket(df, keys, buckets).write.mode("overwrite")
+    (with_bucket(df, keys, buckets, key_range).write.mode("overwrite")
      .partitionBy(BUCKET).parquet(path))
 
 
@@ -77,16 +90,26 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[s
 
 
 def insert_new(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str],
-               buckets: int) -> None:
+               buckets: int, key_range: int | None = None) -> None:
     """Insert-only merge: append rows whose key is not stored yet.
 
-    Only the key columns of the stored table are read (an anti-join), and the
-    new rows are appended as new files into their buckets.
+    The incoming rows are tagged and checkpointed once; only the key columns of
+    the buckets they touch are read for the anti-join (all buckets when more
+    than ``MAX_PRUNED_BUCKETS`` are touched), and the new rows are appended as
+    new files into their buckets.
     """
     if not table_exists(spark, path):
-        write_keyed(incoming, path, keys, buckets)
+        write_keyed(incoming, path, keys, buckets, key_range)
+        return
+    tagged = with_bucket(incoming, keys, buckets, key_range).checkpoint(eager=True)
+    touched = [r[0] for r in tagged.select(BUCKET).distinct()
+               .limit(MAX_PRUNED_BUCKETS + 1).collect()]
+    if not touched:
         return
-    present = spark.read.parquet(path).select(*keys)
-    fresh = incoming.join(present, [incoming[k].eqNullSafe(present[k]) for k in keys], "left_anti")
-    frozen = with_bucket(fresh, keys, buckets).checkpoint(eager=True)
+    present = spark.read.parquet(path)
+    if len(touched) <= MAX_PRUNED_BUCKETS:
+        present = present.filter(F.col(BUCKET).isin(touched))
+    present = present.select(*keys, BUCKET)
+    cond = [tagged[k].eqNullSafe(present[k]) for k in keys] + [tagged[BUCKET] == present[BUCKET]]
+    frozen = tagged.join(present, cond, "left_anti").checkpoint(eager=True)
     frozen.write.mode("append").partitionBy(BUCKET).parquet(path)

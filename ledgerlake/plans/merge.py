@@ -29,6 +29,9 @@ from ledgerlake.session import run_dir
 from ledgerlake.sources.bronze import read_bronze_table
 
 ORDER_COLUMNS = ["_ingested_at", "_kafka_partition", "_kafka_offset"]
+# Silver trades are stored by trade-id range: new trades carry new ids, so an
+# insert-only merge reads the stored ids of a few recent ranges only.
+TRADE_ID_RANGE = 1_000_000
 
 
 def _account_state(bronze_accounts: DataFrame) -> DataFrame:
@@ -57,7 +60,8 @@ def _position_state(bronze_positions: DataFrame) -> DataFrame:
 def merge_trades(spark: SparkSession, path: str, new_bronze_rows: DataFrame,
                  buckets: int = 16) -> None:
     """Insert trades whose ``trade_id`` is not stored yet (their first new arrival)."""
-    insert_new(spark, path, SV.silver_trades(new_bronze_rows), ["trade_id"], buckets)
+    insert_new(spark, path, SV.silver_trades(new_bronze_rows), ["trade_id"], buckets,
+               key_range=TRADE_ID_RANGE)
 
 
 def merge_accounts(spark: SparkSession, path: str, new_bronze_rows: DataFrame,
@@ -83,7 +87,7 @@ def incremental_trades(spark: SparkSession, bronze_trades: DataFrame, path: str,
                        cut: datetime, buckets: int = 16) -> DataFrame:
     """Build silver trades from rows before ``cut``, then merge the rest in."""
     first, later = _split(bronze_trades, cut)
-    write_keyed(SV.silver_trades(first), path, ["trade_id"], buckets)
+    write_keyed(SV.silver_trades(first), path, ["trade_id"], buckets, key_range=TRADE_ID_RANGE)
     merge_trades(spark, path, later, buckets)
     return read_keyed(spark, path).select(*SV.TRADE_COLUMNS)
 
