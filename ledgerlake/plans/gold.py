@@ -301,6 +301,29 @@ def account_performance(portfolio: DataFrame, activity: DataFrame,
     return in_report_order(out, "account_performance") if ordered else out
 
 
+def stale_quote_positions(positions: DataFrame, prices: DataFrame, as_of,
+                          max_age_seconds: int = 86_400) -> DataFrame:
+    """Open positions whose newest quote is older than ``max_age_seconds`` at
+    ``as_of`` (``STALE``), or that have no quote at all (``NO_QUOTE``).
+
+    ``as_of`` is a point in time; with the market's newest quote time it flags
+    tickers whose quotes lag the rest of the market.
+
+    These are the positions a portfolio summary values on old prices or drops.
+    """
+    board = quote_board(prices).select("ticker", "current_price", "price_as_of")
+    joined = positions.select("account_id", "ticker", "shares_held").join(board, "ticker", "left")
+    age_us = F.lit(as_of).cast("timestamp")
+    age = F.floor((F.unix_micros(age_us) - F.unix_micros("price_as_of")).cast("decimal(20,0)")
+                  / F.lit(1_000_000)).cast("long")
+    flagged = joined.withColumn("quote_age_seconds", age).withColumn(
+        "status", F.when(F.col("price_as_of").isNull(), "NO_QUOTE")
+        .when(F.col("quote_age_seconds") > max_age_seconds, "STALE"))
+    return flagged.filter(F.col("status").isNotNull()).select(
+        "account_id", "ticker", "shares_held", "current_price", "price_as_of",
+        "quote_age_seconds", "status")
+
+
 def ticker_daily_flow(trades: DataFrame) -> DataFrame:
     """Order flow per ticker and UTC trade date: sides, shares, value and accounts.
 
@@ -366,6 +389,13 @@ def account_performance_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                trading_activity(trades, accounts))
 
 
+def stale_quote_positions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staleness against the newest quote of the whole market (one scalar)."""
+    _, positions, _, prices = _silver(spark, source_dir)
+    newest = prices.agg(F.max("fetched_at")).collect()[0][0]
+    return stale_quote_positions(positions, prices, newest)
+
+
 def ticker_daily_flow_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ticker_daily_flow(_silver(spark, source_dir)[0])
 
