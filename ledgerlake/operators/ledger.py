@@ -156,13 +156,20 @@ def _trade_events_full(trades: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("last_us"))
 
 
-def _fold_in_key_order(trades: DataFrame, opening: DataFrame | None, partitions: int) -> DataFrame:
+def _by_key(df: DataFrame, partitions: int | None, *cols: str) -> DataFrame:
+    """Hash-partition on ``cols``; without an explicit count, adaptive execution
+    sizes the partitions from the data."""
+    return df.repartition(partitions, *cols) if partitions else df.repartition(*cols)
+
+
+def _fold_in_key_order(trades: DataFrame, opening: DataFrame | None,
+                       partitions: int | None) -> DataFrame:
     """One sorted streaming pass over every key (state in units)."""
     events = _trade_events_full(trades)
     if opening is not None:
         events = _opening_events(opening).unionByName(events)
     ordered = (events.withColumn("kind_order", F.when(F.col("kind") == 0, 0).otherwise(1))
-               .repartition(partitions, "account_id", "ticker")
+               .transform(lambda d: _by_key(d, partitions, "account_id", "ticker"))
                .sortWithinPartitions("account_id", "ticker", "kind_order", "ts", "trade_id")
                .drop("kind_order"))
     return ordered.mapInArrow(_fold_batches, _OUT_SCHEMA)
@@ -216,7 +223,7 @@ def fold_state(trades: DataFrame, opening: DataFrame | None = None,
     chunks folded in parallel (see :mod:`ledgerlake.operators.ledger_chunks`);
     all other keys take one sorted streaming pass.
     """
-    n = partitions or int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions
     units = None
     if hot_rows:
         counts = _trade_events(trades).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
@@ -314,7 +321,7 @@ def daily_holdings(trades: DataFrame, partitions: int | None = None,
     (amounts in 0.0001 units). Ordinary keys take one sorted pass; keys with
     more than ``hot_rows`` trades fold their days in parallel.
     """
-    n = partitions or int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions
     events = _trade_events(trades)
     hot_part = None
     if hot_rows:
@@ -325,7 +332,7 @@ def daily_holdings(trades: DataFrame, partitions: int | None = None,
             from ledgerlake.operators.ledger_chunks import daily_states
             hot_part = daily_states(_join_keys(events, hot, "left_semi"), n)
             events = _join_keys(events, hot, "left_anti")
-    cold = (events.repartition(n, *KEYS).sortWithinPartitions(*KEYS, "ts", "trade_id")
+    cold = (_by_key(events, n, *KEYS).sortWithinPartitions(*KEYS, "ts", "trade_id")
             .mapInArrow(_fold_daily, _DAY_SCHEMA)
             .withColumn("day", F.date_from_unix_date("day")))
     return cold if hot_part is None else cold.unionByName(hot_part)

@@ -175,8 +175,12 @@ def _with_inputs(folded: DataFrame, inputs: DataFrame) -> DataFrame:
     return _join(folded, inputs, "inner", ["chunk"])
 
 
-def _chunk_pass(rows: DataFrame, partitions: int) -> DataFrame:
-    ordered = (rows.repartition(partitions, *KEYS, "chunk")
+def _by_key(df: DataFrame, partitions: int | None, *cols: str) -> DataFrame:
+    return df.repartition(partitions, *cols) if partitions else df.repartition(*cols)
+
+
+def _chunk_pass(rows: DataFrame, partitions: int | None) -> DataFrame:
+    ordered = (_by_key(rows, partitions, *KEYS, "chunk")
                .sortWithinPartitions(*KEYS, "chunk", "ts", "trade_id"))
     return ordered.mapInArrow(_fold_chunks, _CHUNK_SCHEMA)
 
@@ -218,7 +222,7 @@ def key_stats(events: DataFrame, opening: DataFrame | None, hot_rows: int = 1) -
 
 
 
-def resolve_chunks(ev: DataFrame, stats: DataFrame, partitions: int):
+def resolve_chunks(ev: DataFrame, stats: DataFrame, partitions: int | None):
     """Exact closing state of every (key, chunk) of ``ev`` (events with a ``chunk``).
 
     Returns ``(chunks, scan)``: per chunk the closing shares, whether it holds a
@@ -277,7 +281,7 @@ def resolve_chunks(ev: DataFrame, stats: DataFrame, partitions: int):
     runs = runs.checkpoint(eager=True)
     if not runs.isEmpty():
         refold = (_join(rows, runs, "inner", ["chunk"])
-                  .repartition(partitions, *KEYS, "run")
+                  .transform(lambda d: _by_key(d, partitions, *KEYS, "run"))
                   .sortWithinPartitions(*KEYS, "run", "chunk", "ts", "trade_id")
                   .mapInArrow(_fold_runs, _RUN_SCHEMA))
         exact = refold.select(*KEYS, "chunk", F.col("cost_end").alias("__exact"))
@@ -291,7 +295,7 @@ def resolve_chunks(ev: DataFrame, stats: DataFrame, partitions: int):
 
 
 def fold_hot_keys(events: DataFrame, opening: DataFrame | None, hot_rows: int,
-                  partitions: int) -> DataFrame:
+                  partitions: int | None) -> DataFrame:
     """Fold the trade events of hot keys; returns one state row per key.
 
     ``events`` (see :func:`key_stats`) come already without trades at or
@@ -337,7 +341,7 @@ def fold_hot_keys(events: DataFrame, opening: DataFrame | None, hot_rows: int,
 DAY_US = 86_400_000_000
 
 
-def daily_states(events: DataFrame, partitions: int) -> DataFrame:
+def daily_states(events: DataFrame, partitions: int | None) -> DataFrame:
     """Closing holding of every (key, UTC day) on which the key traded.
 
     The days are the chunks, so each day's closing cost is exact and days fold

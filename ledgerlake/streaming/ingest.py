@@ -206,16 +206,24 @@ def start_rejects_stream(source: DataFrame, layout: IngestLayout, trigger: Mappi
 
 def run_ingest(spark: SparkSession, make_source, layout: IngestLayout,
                tables=INGEST_TABLES, with_rejects: bool = True,
-               trigger: Mapping | None = None) -> None:
+               trigger: Mapping | None = None, state_partitions: int | None = None) -> None:
     """Run the table streams (and the rejects stream) side by side until they stop.
 
     ``make_source()`` returns a fresh broker stream per query. With the default
     trigger the queries flush every 30 seconds and run until stopped; with
     ``{"availableNow": True}`` they drain what is available and stop.
+    ``state_partitions`` fixes the number of deduplication state partitions of
+    new checkpoints (a restarted query keeps the number it started with).
     """
-    queries = [start_table_stream(make_source(), t, layout, trigger) for t in tables]
-    if with_rejects:
-        queries.append(start_rejects_stream(make_source(), layout, trigger))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        queries = [start_table_stream(make_source(), t, layout, trigger) for t in tables]
+        if with_rejects:
+            queries.append(start_rejects_stream(make_source(), layout, trigger))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
     try:
         for q in queries:
             q.awaitTermination()
@@ -279,7 +287,8 @@ def ingest_summary(spark: SparkSession, layout: IngestLayout) -> DataFrame:
 def _drain(spark: SparkSession, source_dir: str, tables, with_rejects: bool) -> IngestLayout:
     layout = IngestLayout(run_dir(spark, "ingest"))
     run_ingest(spark, lambda: message_stream(spark, source_dir, glob="topic_messages*.parquet"),
-               layout, tables, with_rejects, trigger={"availableNow": True})
+               layout, tables, with_rejects, trigger={"availableNow": True},
+               state_partitions=spark.sparkContext.defaultParallelism)
     return layout
 
 

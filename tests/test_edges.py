@@ -76,7 +76,8 @@ def test_performance_labels(spark, pnl, label):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_bad_decimal_text_fails_the_job(spark, ansi):
     trades = spark.createDataFrame(
-        [(1, 1, "X", "BUY", 1, "abc", 0, T0, S.TRADES_TOPIC, 0, 1, "c")], S.BRONZE_TRADES)
+        [(1, 1, "X", "BUY", 1, "abc", 0, T0, S.TRADES_TOPIC, 0, 1, "c")],  # made-up bad price text
+        S.BRONZE_TRADES)
     before = spark.conf.get("spark.sql.ansi.enabled")
     spark.conf.set("spark.sql.ansi.enabled", ansi)
     try:
