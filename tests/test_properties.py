@@ -7,6 +7,8 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -72,3 +74,14 @@ def test_daily_active_accounts_within_five_percent(spark, data_root):
     got = {r.trade_date: r.approx_accounts for r in audits.daily_active_accounts(trades).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.integers(-3, 3)), min_size=1, max_size=40))
+def test_global_rank_equals_rank_on_generated_scores(spark, scores):
+    df = spark.createDataFrame(list(enumerate(scores)), "id long, score long")
+    ours = {r.id: r.r for r in global_rank(df, "score", "r").collect()}
+    ref = {r.id: r.r for r in df.withColumn(
+        "r", F.rank().over(Window.orderBy(F.col("score").desc_nulls_last()))).collect()}
+    assert ours == ref
