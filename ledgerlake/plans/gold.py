@@ -24,6 +24,7 @@ from ledgerlake.functions import decimal_mean, money, ratio, whole
 from ledgerlake.operators.dedup import top_per_key
 from ledgerlake.operators.ranking import global_rank, rank_within
 from ledgerlake.plans import silver as SV
+from ledgerlake.plans.tables import materialize
 from ledgerlake.sources.bronze import read_bronze
 
 
@@ -362,17 +363,22 @@ def _silver(spark: SparkSession, source_dir: str):
 
 
 def portfolio_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the gold portfolio summary table and return it as stored."""
     _, positions, accounts, prices = _silver(spark, source_dir)
-    return portfolio_summary(positions, accounts, prices)
+    return materialize(spark, portfolio_summary(positions, accounts, prices),
+                       "gold_portfolio_summary")
 
 
 def trading_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the gold trading activity table and return it as stored."""
     trades, _, accounts, _ = _silver(spark, source_dir)
-    return trading_activity(trades, accounts)
+    return materialize(spark, trading_activity(trades, accounts), "gold_trading_activity")
 
 
 def price_analytics_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return price_analytics(_silver(spark, source_dir)[3])
+    """Rebuild the gold price analytics table and return it as stored."""
+    return materialize(spark, price_analytics(_silver(spark, source_dir)[3]),
+                       "gold_price_analytics")
 
 
 def price_analytics_chronological_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -384,9 +390,11 @@ def latest_quote_board_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def account_performance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the gold account performance table and return it as stored."""
     trades, positions, accounts, prices = _silver(spark, source_dir)
-    return account_performance(portfolio_summary(positions, accounts, prices),
-                               trading_activity(trades, accounts))
+    return materialize(spark, account_performance(portfolio_summary(positions, accounts, prices),
+                                                  trading_activity(trades, accounts)),
+                       "gold_account_performance")
 
 
 def stale_quote_positions_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlake import schemas as S
 from ledgerlake.functions import from_iso, from_micros, parse_balance, parse_price
 from ledgerlake.operators.dedup import first_per_key
+from ledgerlake.plans.tables import materialize
 from ledgerlake.sources.bronze import read_bronze_table, read_position_changes
 
 TRADE_COLUMNS = ["trade_id", "account_id", "ticker", "trade_type", "quantity",
@@ -187,19 +188,27 @@ def positions_from_changes(changes: DataFrame) -> DataFrame:
 # -- jobs: (spark, source_dir) -> DataFrame ---------------------------------
 
 def silver_trades_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_trades(read_bronze_table(spark, source_dir, "trades"))
+    """Rebuild the silver trades table in full and return it as stored."""
+    return materialize(spark, silver_trades(read_bronze_table(spark, source_dir, "trades")),
+                       "silver_trades")
 
 
 def silver_positions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_positions(read_bronze_table(spark, source_dir, "positions"))
+    """Rebuild the silver positions table in full and return it as stored."""
+    return materialize(spark, silver_positions(read_bronze_table(spark, source_dir, "positions")),
+                       "silver_positions")
 
 
 def silver_accounts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_accounts(read_bronze_table(spark, source_dir, "accounts"))
+    """Rebuild the silver accounts table in full and return it as stored."""
+    return materialize(spark, silver_accounts(read_bronze_table(spark, source_dir, "accounts")),
+                       "silver_accounts")
 
 
 def silver_market_prices_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_market_prices(read_bronze_table(spark, source_dir, "market_prices"))
+    """Rebuild the silver market prices table in full and return it as stored."""
+    return materialize(spark, silver_market_prices(
+        read_bronze_table(spark, source_dir, "market_prices")), "silver_market_prices")
 
 
 def silver_accounts_current_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -314,5 +314,10 @@ def bronze_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_rejects_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The rejects of the stored backlog, computed as a batch."""
+    """Drain the backlog through the checkpointed rejects stream; return the rejects table."""
+    return read_rejects(spark, _drain(spark, source_dir, (), True))
+
+
+def backlog_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rejects of the stored backlog, computed as a batch (no stream, no writes)."""
     return reject_rows(dedupe_messages(read_messages(spark, source_dir)))
