@@ -1,8 +1,9 @@
 """Warehouse runs: the hourly full refresh and the daily run.
 
-The refresh writes the four silver tables (full overwrite), reads them back,
-builds the four gold tables from the silver tables *as written*, writes those,
-and then runs the thirty column checks over the stored tables. Writing each
+The refresh writes the four silver tables (full overwrite, side by side),
+reads them back, builds the four gold tables from the silver tables *as
+written*, writes those, and then runs the thirty column checks over the
+stored tables. Writing each
 layer cuts the lineage: gold never recomputes the silver deduplication, and a
 lost executor only repeats the current table's stage.
 
@@ -13,6 +14,7 @@ been written, so the tables stay available for inspection.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -75,19 +77,24 @@ def build_warehouse(spark: SparkSession, bronze: Bronze, warehouse_dir: str):
     stored: dict[str, DataFrame] = {}
     counts: dict[str, int] = {}
 
-    def persist(name: str, df: DataFrame) -> None:
-        counts[name] = _write(df, f"{root}/{name}")
-        stored[name] = spark.read.parquet(f"{root}/{name}")
-
-    for name, df in silver.items():
-        persist(name, df)
-    persist("gold_portfolio_summary", gold.portfolio_summary(
-        stored["silver_positions"], stored["silver_accounts"], stored["silver_market_prices"]))
-    persist("gold_trading_activity", gold.trading_activity(
-        stored["silver_trades"], stored["silver_accounts"]))
-    persist("gold_price_analytics", gold.price_analytics(stored["silver_market_prices"]))
-    persist("gold_account_performance", gold.account_performance(
-        stored["gold_portfolio_summary"], stored["gold_trading_activity"]))
+    def persist_all(frames: dict[str, DataFrame]) -> None:
+        # Tables of one layer are independent: their write jobs run side by side.
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            done = {n: pool.submit(_write, df, f"{root}/{n}") for n, df in frames.items()}
+            for name, job in done.items():
+                counts[name] = job.result()
+                stored[name] = spark.read.parquet(f"{root}/{name}")
+
+    persist_all(silver)
+    persist_all({
+        "gold_portfolio_summary": gold.portfolio_summary(
+            stored["silver_positions"], stored["silver_accounts"], stored["silver_market_prices"]),
+        "gold_trading_activity": gold.trading_activity(
+            stored["silver_trades"], stored["silver_accounts"]),
+        "gold_price_analytics": gold.price_analytics(stored["silver_market_prices"]),
+    })
+    persist_all({"gold_account_performance": gold.account_performance(
+        stored["gold_portfolio_summary"], stored["gold_trading_activity"])})
     return stored, counts
 
 
