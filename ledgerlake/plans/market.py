@@ -27,8 +27,9 @@ BAR_VALUES = ["open", "high", "low", "close", "volume"]
 def round4_binary(values: pd.Series) -> pd.Series:
     """Round doubles to four places, half to even on the exact binary value.
 
-    Spark's ``bround`` on a double rounds its shortest decimal text instead
-    (``2.00005`` is stored just below the tie, so the two can differ); Python's
+    Spark's ``bround`` on a double rounds its shortest decimal text instead:
+    ``0.00015`` is stored just below the tie, so the exact rounding is
+    ``0.0001`` while the text's half-to-even rounding is ``0.0002``. Python's
     ``round`` works on the exact binary value.
     """
     from decimal import Decimal
