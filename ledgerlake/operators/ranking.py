@@ -19,8 +19,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_rank(df: DataFrame, score: str, rank_col: str, descending: bool = True) -> DataFrame:
-    """Add ``rank_col`` = 1 + number of rows with a better ``score`` (NULL scores last)."""
+def global_rank(df: DataFrame, score: str, rank_col: str, descending: bool = True,
+                broadcast_ranks: bool = False) -> DataFrame:
+    """Add ``rank_col`` = 1 + number of rows with a better ``score`` (NULL scores last).
+
+    ``broadcast_ranks`` broadcasts the table of distinct scores for the join
+    back; pass it only when that table has a proven small bound, which also
+    keeps a very common score from landing in one join partition.
+    """
     counts = df.groupBy(score).agg(F.count(F.lit(1)).alias("__n"))
     order = F.col(score).desc_nulls_last() if descending else F.col(score).asc_nulls_last()
     w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -28,6 +34,8 @@ def global_rank(df: DataFrame, score: str, rank_col: str, descending: bool = Tru
         F.col(score).alias("__score"),
         (F.coalesce(F.sum("__n").over(w), F.lit(0)) + 1).cast("int").alias(rank_col),
     )
+    if broadcast_ranks:
+        ranks = F.broadcast(ranks)
     return df.join(ranks, df[score].eqNullSafe(ranks["__score"]), "left").drop("__score")
 
 

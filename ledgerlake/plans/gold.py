@@ -143,7 +143,10 @@ def trading_activity(trades: DataFrame, accounts: DataFrame, ordered: bool = Fal
         ratio(whole(F.col("total_trades")), whole(account_total), 1, scale_by=100)
         .alias("pct_of_account_trades"),
     )
-    ranked = global_rank(shaped, "total_trades", "activity_rank").select(*ACTIVITY_COLUMNS)
+    # d distinct trade counts need at least 1 + 2 + ... + d trades, so the table
+    # of distinct counts has at most sqrt(2 * trades) rows: safe to broadcast.
+    ranked = global_rank(shaped, "total_trades", "activity_rank",
+                         broadcast_ranks=True).select(*ACTIVITY_COLUMNS)
     return in_report_order(ranked, "trading_activity") if ordered else ranked
 
 
