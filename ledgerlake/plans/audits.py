@@ -128,21 +128,30 @@ _VALID_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
 def decimal_text_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Decimal text that the typed tables could not hold, per table and column."""
+    """Decimal text that the typed tables could not hold, per table and column.
+
+    One aggregate pass per table covers all of its decimal columns.
+    """
     frames = []
     for name, df in tables.items():
+        aggs, entries = [], []
         for col, (int_digits, frac_digits) in DECIMAL_TEXT[name].items():
             c = F.col(col)
             valid = c.rlike(_VALID_DECIMAL)
             whole_part = F.regexp_extract(c, r"^-?0*([0-9]*)", 1)
             frac_part = F.regexp_extract(c, r"\.([0-9]+)$", 1)
-            frames.append(df.agg(
-                F.count(c).cast("long").alias("non_null"),
-                F.count_if(c.isNotNull() & ~valid).cast("long").alias("invalid"),
-                F.count_if(valid & (F.length(frac_part) > frac_digits)).cast("long").alias("too_precise"),
-                F.count_if(valid & (F.length(whole_part) > int_digits)).cast("long").alias("too_large"),
-            ).select(F.lit(name).alias("table_name"), F.lit(col).alias("column_name"),
-                     "non_null", "invalid", "too_precise", "too_large"))
+            aggs += [F.count(c).cast("long").alias(f"{col}__non_null"),
+                     F.count_if(c.isNotNull() & ~valid).cast("long").alias(f"{col}__invalid"),
+                     F.count_if(valid & (F.length(frac_part) > frac_digits)).cast("long")
+                     .alias(f"{col}__too_precise"),
+                     F.count_if(valid & (F.length(whole_part) > int_digits)).cast("long")
+                     .alias(f"{col}__too_large")]
+            entries.append(F.struct(F.lit(col).alias("column_name"),
+                                    *[F.col(f"{col}__{m}").alias(m) for m in
+                                      ("non_null", "invalid", "too_precise", "too_large")]))
+        frames.append(df.agg(*aggs).select(F.explode(F.array(*entries)).alias("r")).select(
+            F.lit(name).alias("table_name"), "r.column_name", "r.non_null", "r.invalid",
+            "r.too_precise", "r.too_large"))
     return _union(frames)
 
 
