@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake import schemas as S
+from ledgerlake.session import ship_package
 
 UNIT = 10_000  # amounts are carried in units of 0.0001
 
@@ -165,6 +166,7 @@ def _by_key(df: DataFrame, partitions: int | None, *cols: str) -> DataFrame:
 def _fold_in_key_order(trades: DataFrame, opening: DataFrame | None,
                        partitions: int | None) -> DataFrame:
     """One sorted streaming pass over every key (state in units)."""
+    ship_package(trades.sparkSession)
     events = _trade_events_full(trades)
     if opening is not None:
         events = _opening_events(opening).unionByName(events)
@@ -322,6 +324,7 @@ def daily_holdings(trades: DataFrame, partitions: int | None = None,
     more than ``hot_rows`` trades fold their days in parallel.
     """
     n = partitions
+    ship_package(trades.sparkSession)
     events = _trade_events(trades)
     hot_part = None
     if hot_rows:

@@ -36,6 +36,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.session import ship_package
+
 KEYS = ["account_id", "ticker"]
 _DEC = T.DecimalType(38, 0)
 
@@ -180,6 +182,7 @@ def _by_key(df: DataFrame, partitions: int | None, *cols: str) -> DataFrame:
 
 
 def _chunk_pass(rows: DataFrame, partitions: int | None) -> DataFrame:
+    ship_package(rows.sparkSession)
     ordered = (_by_key(rows, partitions, *KEYS, "chunk")
                .sortWithinPartitions(*KEYS, "chunk", "ts", "trade_id"))
     return ordered.mapInArrow(_fold_chunks, _CHUNK_SCHEMA)

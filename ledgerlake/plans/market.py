@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlake import schemas as S
 from ledgerlake.functions import iso_utc
 from ledgerlake.operators.dedup import first_per_key
-from ledgerlake.session import run_dir
+from ledgerlake.session import run_dir, ship_package
 from ledgerlake.sources.bronze import read_raw_bars
 from ledgerlake.sources.sinks import publish_messages
 
@@ -43,6 +43,7 @@ def round4_binary(values: pd.Series) -> pd.Series:
 
 def latest_complete_bars(bars: DataFrame) -> DataFrame:
     """One quote snapshot per (poll, ticker) from its latest complete bar."""
+    ship_package(bars.sparkSession)
     complete = bars
     for c in BAR_VALUES:
         complete = complete.filter(F.col(c).isNotNull() & ~F.isnan(F.col(c)))

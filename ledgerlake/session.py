@@ -13,8 +13,10 @@ setting gets a private temporary folder, which is what tests use.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +59,33 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/ledgerlake/{job}/{uuid.uuid4().hex}"
 
 
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of a local session.
+
+    Steps that run Python on executors (the cost fold, exact bar rounding)
+    need ``ledgerlake`` there. A cluster gets it with the job (``--py-files``
+    or an installed wheel); a local session started from another folder would
+    not, so the package is zipped once per context and added with
+    ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED or not sc.master.startswith("local"):
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    fd, archive = tempfile.mkstemp(prefix="ledgerlake-", suffix=".zip")
+    with os.fdopen(fd, "wb") as fh, zipfile.ZipFile(fh, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
+
+
 def build_session(master: str = "local[*]", app: str = "ledgerlake",
                   shuffle_partitions: int = 8) -> SparkSession:
     """A session with the settings the jobs assume (UTC, ANSI, AQE with skew
