@@ -186,3 +186,13 @@ def test_report_orders(tables):
     assert [r.performance_rank for r in perf] == [1, 2, 3]
     act = gold.trading_activity(st, sa, ordered=True).collect()
     assert [(r.account_id, r.total_trades) for r in act] == [(1, 3), (1, 1), (2, 1), (2, 1)]
+
+
+def test_position_reconciliation(tables):
+    from ledgerlake.plans.ledger import position_reconciliation
+    _, st, sp, *_ = tables
+    got = {(r.account_id, r.ticker): r.status
+           for r in position_reconciliation(sp, replay_holdings(st)).collect()}
+    assert got == {(1, "AAPL"): "MATCH", (1, "MSFT"): "MATCH", (2, "AAPL"): "MATCH",
+                   (4, "MSFT"): "CAPTURED_ONLY", (2, "TSLA"): "CAPTURED_ONLY",
+                   (9, "AAPL"): "LEDGER_ONLY"}
