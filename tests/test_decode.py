@@ -68,3 +68,47 @@ def test_every_message_lands_once(decoded):
     good = {r._kafka_offset for r in ingest.bronze_rows(deduped, "trades").collect()}
     assert not bad & good
     assert bad | good == set(range(1, 16))
+
+
+def _python_reason(value, fields):
+    import json
+    if value is None:
+        return "null_value"
+    try:
+        text = value.decode("utf-8")
+    except UnicodeDecodeError:
+        return "invalid_utf8"
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return "invalid_json"
+    if not isinstance(obj, dict):
+        return "not_object"
+    for name, dtype in fields:
+        v = obj.get(name)
+        if v is None:
+            continue
+        if dtype == S.LONG and (isinstance(v, bool) or not isinstance(v, int)
+                                or not -2**63 <= v < 2**63):
+            return "type_mismatch"
+        if dtype == S.STR and isinstance(v, (dict, list)):
+            return "type_mismatch"
+    return None
+
+
+def test_backlog_rejects_match_python(spark, data_root):
+    import pyarrow.parquet as pq
+    table = pq.read_table(f"{data_root}/sf0.01/topic_messages.parquet").to_pylist()
+    topics = {topic: fields for topic, fields, _ in S.TOPIC_TABLES.values()}
+    want, seen = {}, set()
+    for m in table:
+        key = (m["topic"], m["partition"], m["offset"])
+        if m["topic"] not in topics or key in seen:
+            continue
+        seen.add(key)
+        reason = _python_reason(m["value"], topics[m["topic"]])
+        if reason:
+            want[key] = reason
+    got = {(r.topic, r.partition, r.offset): r.reason
+           for r in ingest.backlog_rejects(spark, f"{data_root}/sf0.01").collect()}
+    assert got == want
