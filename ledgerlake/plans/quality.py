@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -255,16 +256,18 @@ def profile_tables(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     A table that cannot be read gets its error message and NULL values; the
     others are still profiled. Counting reads no data columns.
     """
-    rows = []
-    for name, path in paths.items():
+    def profile(name: str, path: str):
         try:
             df = read_table(spark, path)
             n = df.count()
             cols = list(df.columns)
-            rows.append((name, n, n == 0, cols,
-                         all(c in cols for c in S.LINEAGE_COLUMNS), None))
+            return (name, n, n == 0, cols, all(c in cols for c in S.LINEAGE_COLUMNS), None)
         except Exception as exc:  # a broken table must not stop the others
-            rows.append((name, None, None, None, None, f"{type(exc).__name__}: {exc}"[:2000]))
+            return (name, None, None, None, None, f"{type(exc).__name__}: {exc}"[:2000])
+
+    # The tables are independent: their count jobs run side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(paths))) as pool:
+        rows = list(pool.map(lambda item: profile(*item), paths.items()))
     return spark.createDataFrame(rows, PROFILE)
 
 
