@@ -31,7 +31,7 @@ from ledgerlake.llm.tables import map_batches, table
 #: The split pattern published with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Python's white space has four control characters (0x1C to 0x1F) more than Unicode's.
-_SPACES = r"\t-\r \x85\xa0  -     　"
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD_BITS = 256
 _CACHE_ENTRIES = 200_000
 _CACHE_LENGTH = 64
