@@ -65,13 +65,25 @@ def _signed(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _nodes(docs: DataFrame, n: int) -> DataFrame:
+    """``doc_id``, set size and node of every document."""
     def step(batches):
         for batch in batches:
             sets = [(len(s), _node(s)) for s in _each_set(batch.column("text"), n)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("key"), pa.array([s[0] for s in sets], pa.int64()),
-                 pa.array([s[1] for s in sets], pa.int64())], names=["doc_id", "key", "size", "node"])
-    return map_batches(docs, step, "doc_id long, key long, size long, node long")
+                [batch.column("doc_id"), pa.array([s[0] for s in sets], pa.int64()),
+                 pa.array([s[1] for s in sets], pa.int64())], names=["doc_id", "size", "node"])
+    return map_batches(docs, step, "doc_id long, size long, node long")
+
+
+def _texts(docs: DataFrame, n: int) -> DataFrame:
+    """One text for each different set, partitioned by ``node`` so that later joins leave texts in place."""
+    def step(batches):
+        for batch in batches:
+            sets = [(len(s) > 0, _node(s)) for s in _each_set(batch.column("text"), n)]
+            rows = pa.RecordBatch.from_arrays([pa.array([s[1] for s in sets], pa.int64()), batch.column("text")],
+                                              names=["node", "text"])
+            yield rows.filter(pa.array([s[0] for s in sets], pa.bool_()))
+    return map_batches(docs.select("text"), step, "node long, text string").dropDuplicates(["node"])
 
 
 def _frequent(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,38 +142,25 @@ def _prefixes(texts: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs of nodes whose sets reach the similarity, by their whole sets."""
-    def sets(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), pa.array([s.tobytes() for s in _each_set(batch.column("text"), n)],
-                                                pa.binary())], names=["node", "grams"])
-
+    """The pairs of nodes whose whole sets reach the similarity."""
     def compare(batches):
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            for x, y in zip(_each_set(batch.column("x"), n), _each_set(batch.column("y"), n)):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    grams = stored(map_batches(texts.join(wanted, "node").select("node", "text"), sets, "node long, grams binary"))
-    both = (pairs.join(grams.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
-            .join(grams.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b"))
+    both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("x")), "a")
+            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("y")), "b"))
     return stored(map_batches(both, compare, "a long, b long"))
 
 
 def similar_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least ``doc_id`` reachable by links."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("key"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     nodes = stored(_nodes(docs, n))
-    # One text per set: the row with the least key, then the least id.
-    chosen = nodes.where("size > 0").groupBy("node").agg(F.min(F.struct("key", "doc_id")).alias("k"))
-    chosen = chosen.select("node", "k.key", "k.doc_id")
-    texts = stored(docs.join(chosen, (docs.key == chosen.key) & docs.doc_id.eqNullSafe(chosen.doc_id))
-                   .select("node", "text").dropDuplicates(["node"]))
+    texts = stored(_texts(docs, n))
 
     index = _prefixes(texts, n, percent)
     lists = index.groupBy("gram").agg(F.count("*").alias("n"), F.min(F.struct("size", "node")).alias("head"))
