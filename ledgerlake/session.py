@@ -59,6 +59,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/ledgerlake/{job}/{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, job: str) -> str:
+    """The folder that every run of ``job`` shares, so that a run goes on where the last one stopped.
+
+    It lies below the folder that ``spark.ledgerlake.dir`` names. Without that
+    setting each run gets its own new folder.
+    """
+    root = spark.conf.get("spark.ledgerlake.dir", None)
+    return f"{root.rstrip('/')}/{job}" if root else run_dir(spark, job)
+
+
 _SHIPPED: set[int] = set()
 
 
@@ -89,7 +99,7 @@ def ship_package(spark: SparkSession) -> None:
 def build_session(master: str = "local[*]", app: str = "ledgerlake",
                   shuffle_partitions: int = 8) -> SparkSession:
     """A session with the settings the jobs assume (UTC, ANSI, AQE with skew
-    splitting, RocksDB streaming state)."""
+    splitting)."""
     spark = (
         SparkSession.builder.master(master)
         .appName(app)
@@ -98,9 +108,6 @@ def build_session(master: str = "local[*]", app: str = "ledgerlake",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        # Streaming state (deduplication keys) lives in RocksDB, off the JVM heap.
-        .config("spark.sql.streaming.stateStore.providerClass",
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

@@ -4,17 +4,17 @@ One streaming query per bronze table, each with its own checkpoint, so one
 table's progress never commits another's; a fifth query writes the rejects.
 Each query:
 
-* reads the broker records (the Kafka source, or files in the same layout);
-* keeps its topic and drops log entries read twice (same topic, partition and
-  offset) with ``dropDuplicatesWithinWatermark`` on the broker timestamp, so
-  the deduplication state stays bounded;
-* decodes the value: UTF-8 check, ``try_parse_json`` into a variant, and a
+* reads the broker records (the Kafka source, or files in the same layout) and
+  keeps its topic;
+* decodes the value: UTF-8 check, a strict JSON parse into a variant, and a
   type check of every declared field against the variant's own type;
-* stamps lineage (``current_timestamp()`` is fixed per micro-batch) and the
-  change op from the last ``__op`` header;
-* appends to a Parquet file sink partitioned by ingest day (and ticker for
-  quotes). The file sink commits each batch once through its metadata log, so
-  a restart from the checkpoint neither loses nor repeats rows.
+* stamps lineage and the change op from the last ``__op`` header;
+* appends, per micro-batch, the messages whose broker partition and offset the
+  table does not hold yet, partitioned by ingest day (and ticker for quotes).
+
+The table itself is the record of what was ingested. Messages may therefore
+come in any order and any time apart, be read twice, or be replayed after a
+failure halfway through a batch: each is stored exactly once.
 
 The decoding is a pure DataFrame function (:func:`decode`) and works on a
 static DataFrame too, which is how the backlog is audited in batch.
@@ -22,9 +22,9 @@ static DataFrame too, which is how the backlog is audited in batch.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +32,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake import schemas as S
-from ledgerlake.session import ensure_utc, run_dir
+from ledgerlake.operators.upsert import table_exists
+from ledgerlake.session import ensure_utc, lasting_dir
 from ledgerlake.sources.bronze import read_messages
 
-log = logging.getLogger(__name__)
-
 MESSAGE_KEY = ["topic", "partition", "offset"]
 _LONG_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "VOID")
 REJECT_COLUMNS = ["topic", "partition", "offset", "reason", "raw_value"]
@@ -86,6 +85,33 @@ def _field_fits(v: Column, name: str, dtype: T.DataType) -> Column:
     return t.isNull() | ~(t.startswith("OBJECT") | t.startswith("ARRAY"))
 
 
+def _parse(messages: DataFrame) -> DataFrame:
+    """Add ``__text`` (NULL unless valid UTF-8) and ``__v`` (NULL unless one whole JSON value).
+
+    The parser stops after the first value. Text that is one element of an array
+    as well as one field of an object has nothing after its value. Of repeated
+    field names the last counts.
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.col("__text")
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return (messages.withColumn("__text", F.try_validate_utf8(F.col("value").cast("string")))
+            .withColumn("__v", F.when(element.isNotNull(), F.variant_get(field, "$.v", "variant"))))
+
+
+def _reason(fits: Column) -> Column:
+    return (F.when(F.col("value").isNull(), "null_value")
+            .when(F.col("__text").isNull(), "invalid_utf8")
+            .when(F.col("__v").isNull(), "invalid_json")
+            .when(~F.schema_of_variant(F.col("__v")).startswith("OBJECT"), "not_object")
+            .when(~fits, "type_mismatch"))
+
+
+def _all_fit(fields) -> Column:
+    return reduce(lambda a, b: a & b, [_field_fits(F.col("__v"), name, dtype) for name, dtype in fields])
+
+
 def decode(messages: DataFrame, fields) -> DataFrame:
     """Add ``__reason`` (NULL when the value decodes) and the typed declared fields.
 
@@ -93,33 +119,14 @@ def decode(messages: DataFrame, fields) -> DataFrame:
     ``invalid_json``, ``not_object``, ``type_mismatch``. Fields are taken by
     exact name; missing or JSON-null fields are NULL; other fields are dropped.
     """
-    text = F.try_validate_utf8(F.col("value").cast("string"))
-    v = F.try_parse_json(text)
-    fits = None
-    for name, dtype in fields:
-        ok = _field_fits(F.col("__v"), name, dtype)
-        fits = ok if fits is None else fits & ok
-    reason = (F.when(F.col("value").isNull(), "null_value")
-              .when(F.col("__text").isNull(), "invalid_utf8")
-              .when(F.col("__v").isNull(), "invalid_json")
-              .when(~F.schema_of_variant(F.col("__v")).startswith("OBJECT"), "not_object")
-              .when(~fits, "type_mismatch"))
-    staged = messages.withColumn("__text", text).withColumn("__v", v)
     typed = [F.when(F.col("__reason").isNull(),
                     F.try_variant_get(F.col("__v"), f"$.{name}", dtype.simpleString())).alias(name)
              for name, dtype in fields]
-    return staged.withColumn("__reason", reason).select("*", *typed)
-
+    return _parse(messages).withColumn("__reason", _reason(_all_fit(fields))).select("*", *typed)
 
-def dedupe_messages(messages: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """One record per (topic, partition, offset).
 
-    A stream keeps the keys for ``delay`` of broker time; a static frame is
-    deduplicated exactly.
-    """
-    if messages.isStreaming:
-        return (messages.withWatermark("timestamp", delay)
-                .dropDuplicatesWithinWatermark(MESSAGE_KEY))
+def dedupe_messages(messages: DataFrame) -> DataFrame:
+    """One record per (topic, partition, offset)."""
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
@@ -141,24 +148,24 @@ def bronze_rows(messages: DataFrame, table: str, ingested_at: Column | None = No
 
 def reject_rows(messages: DataFrame) -> DataFrame:
     """Records of the four ingested topics that yield no bronze row, with the reason."""
-    out = None
-    for table in INGEST_TABLES:
-        topic, fields, _ = S.TOPIC_TABLES[table]
-        bad = (decode(messages.filter(F.col("topic") == topic), fields)
-               .filter(F.col("__reason").isNotNull())
-               .select("topic", "partition", "offset", F.col("__reason").alias("reason"),
-                       F.col("value").alias("raw_value")))
-        out = bad if out is None else out.unionByName(bad)
-    return out
+    topics = {topic: fields for topic, fields, _ in S.TOPIC_TABLES.values()}
+    fits = reduce(lambda a, b: a & b, [(F.col("topic") != topic) | _all_fit(fields)
+                                       for topic, fields in topics.items()])
+    return (_parse(messages.filter(F.col("topic").isin(*topics))).withColumn("reason", _reason(fits))
+            .filter(F.col("reason").isNotNull())
+            .select("topic", "partition", "offset", "reason", F.col("value").alias("raw_value")))
+
 
+#: Folder columns of the stored tables.
+STORAGE_PARTITIONS = {"trades": ["ingested_day"], "positions": ["ingested_day"], "accounts": [],
+                      "market_prices": ["ingested_day", "ticker_partition"]}
+WRITERS_PER_TICKER = 4
 
-def _partitioned(df: DataFrame, table: str) -> tuple[DataFrame, list[str]]:
-    df = df.withColumn("ingested_day", F.to_date("_ingested_at"))
-    if table == "market_prices":
-        return df.withColumn("ticker_partition", F.col("ticker")), ["ingested_day", "ticker_partition"]
-    if table == "accounts":
-        return df.drop("ingested_day"), []
-    return df, ["ingested_day"]
+
+def _with_folders(df: DataFrame, table: str) -> DataFrame:
+    for folder in STORAGE_PARTITIONS[table]:
+        df = df.withColumn(folder, F.to_date("_ingested_at") if folder == "ingested_day" else F.col("ticker"))
+    return df
 
 
 @dataclass(frozen=True)
@@ -178,59 +185,95 @@ class IngestLayout:
         return f"{self.root}/bronze/_rejects"
 
 
+def append_new(rows: DataFrame, path: str, schema: T.StructType, position: list[str],
+               partition_by: list[str]) -> None:
+    """Append the rows whose broker position the table at ``path`` does not hold yet.
+
+    Of the table only positions are read, from the lowest offset of ``rows`` on.
+    """
+    rows = rows.persist()
+    try:
+        lowest = rows.agg(F.min(position[-1])).first()[0]
+        if lowest is None:
+            return
+        held = (rows.sparkSession.read.schema(schema).parquet(path)
+                .filter(F.col(position[-1]) >= lowest).select(*position))
+        new = rows.join(held, position, "left_anti").select(*rows.columns)
+        if "ticker_partition" in partition_by:
+            # A few writers per ticker: neither a file per task and ticker nor one task for a busy ticker.
+            new = new.repartition(*partition_by, F.col(position[-1]) % WRITERS_PER_TICKER)
+        new.write.mode("append").partitionBy(*partition_by).parquet(path)
+    finally:
+        rows.unpersist()
+
+
+def _start(source: DataFrame, name: str, rows_of, path: str, schema: T.StructType, position: list[str],
+           partition_by: list[str], checkpoint: str, trigger: Mapping | None) -> StreamingQuery:
+    spark = source.sparkSession
+    if not table_exists(spark, path):
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+    def each_batch(batch: DataFrame, _: int) -> None:
+        append_new(rows_of(dedupe_messages(batch)), path, schema, position, partition_by)
+
+    return (source.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+            .queryName(name).trigger(**(trigger or {"processingTime": "30 seconds"})).start())
+
+
 def start_table_stream(source: DataFrame, table: str, layout: IngestLayout,
-                       trigger: Mapping | None = None, dedupe_delay: str = "1 hour") -> StreamingQuery:
+                       trigger: Mapping | None = None) -> StreamingQuery:
     """Start the ingest query of one bronze table (its own checkpoint)."""
-    topic = S.TOPIC_TABLES[table][0]
-    rows = bronze_rows(dedupe_messages(source.filter(F.col("topic") == topic), dedupe_delay), table)
-    rows, parts = _partitioned(rows, table)
-    if parts:
-        # One writer per storage partition and batch: no small-file spray.
-        rows = rows.repartition(*parts)
-    w = (rows.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", layout.checkpoint(table)).queryName(f"ingest_{table}"))
-    if parts:
-        w = w.partitionBy(*parts)
-    return w.trigger(**(trigger or {"processingTime": "30 seconds"})).start(layout.table(table))
-
-
-def start_rejects_stream(source: DataFrame, layout: IngestLayout, trigger: Mapping | None = None,
-                         dedupe_delay: str = "1 hour") -> StreamingQuery:
-    topics = [S.TOPIC_TABLES[t][0] for t in INGEST_TABLES]
-    rejects = reject_rows(dedupe_messages(source.filter(F.col("topic").isin(topics)), dedupe_delay))
-    return (rejects.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", layout.checkpoint("_rejects"))
-            .queryName("ingest_rejects").partitionBy("topic")
-            .trigger(**(trigger or {"processingTime": "30 seconds"})).start(layout.rejects))
+    return _start(source.filter(F.col("topic") == S.TOPIC_TABLES[table][0]), f"ingest_{table}",
+                  lambda batch: _with_folders(bronze_rows(batch, table), table), layout.table(table),
+                  _stored_schema(table), ["_kafka_partition", "_kafka_offset"], STORAGE_PARTITIONS[table],
+                  layout.checkpoint(table), trigger)
+
+
+def start_rejects_stream(source: DataFrame, layout: IngestLayout,
+                         trigger: Mapping | None = None) -> StreamingQuery:
+    """Start the query that stores undecodable messages of all topics with the reason."""
+    return _start(source, "ingest_rejects", reject_rows, layout.rejects, REJECTS, MESSAGE_KEY, ["topic"],
+                  layout.checkpoint("_rejects"), trigger)
+
+
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries end; when one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [q for q in running if not q.awaitTermination(1)]
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
 
 
 def run_ingest(spark: SparkSession, make_source, layout: IngestLayout,
                tables=INGEST_TABLES, with_rejects: bool = True,
-               trigger: Mapping | None = None, state_partitions: int | None = None) -> None:
+               trigger: Mapping | None = None, shuffle_partitions: int | None = None) -> None:
     """Run the table streams (and the rejects stream) side by side until they stop.
 
     ``make_source()`` returns a fresh broker stream per query. With the default
     trigger the queries flush every 30 seconds and run until stopped; with
-    ``{"availableNow": True}`` they drain what is available and stop.
-    ``state_partitions`` fixes the number of deduplication state partitions of
-    new checkpoints (a restarted query keeps the number it started with).
+    ``{"availableNow": True}`` they drain what is available and stop. A query
+    that fails stops the others and raises.
     """
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    queries: list[StreamingQuery] = []
     try:
-        queries = [start_table_stream(make_source(), t, layout, trigger) for t in tables]
+        for table in tables:
+            queries.append(start_table_stream(make_source(), table, layout, trigger))
         if with_rejects:
             queries.append(start_rejects_stream(make_source(), layout, trigger))
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
-    try:
+    except Exception:
         for q in queries:
-            q.awaitTermination()
+            q.stop()
+        raise
     finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    await_all(queries)
 
 
 BRONZE_COLUMNS = {t: [f.name for f in S.BRONZE_SCHEMAS[t].fields] for t in INGEST_TABLES}
@@ -243,12 +286,8 @@ def read_ingested(spark: SparkSession, layout: IngestLayout, table: str) -> Data
 
 
 def _stored_schema(table: str) -> T.StructType:
-    fields = list(S.BRONZE_SCHEMAS[table].fields)
-    if table != "accounts":
-        fields.append(T.StructField("ingested_day", S.DATE, True))
-    if table == "market_prices":
-        fields.append(T.StructField("ticker_partition", S.STR, True))
-    return T.StructType(fields)
+    return T.StructType(S.BRONZE_SCHEMAS[table].fields + [
+        T.StructField(c, S.DATE if c == "ingested_day" else S.STR) for c in STORAGE_PARTITIONS[table]])
 
 
 REJECTS = T.StructType([
@@ -285,10 +324,10 @@ def ingest_summary(spark: SparkSession, layout: IngestLayout) -> DataFrame:
 # -- jobs: (spark, source_dir) -> DataFrame ---------------------------------
 
 def _drain(spark: SparkSession, source_dir: str, tables, with_rejects: bool) -> IngestLayout:
-    layout = IngestLayout(run_dir(spark, "ingest"))
+    layout = IngestLayout(lasting_dir(spark, "ingest"))
     run_ingest(spark, lambda: message_stream(spark, source_dir, glob="topic_messages*.parquet"),
                layout, tables, with_rejects, trigger={"availableNow": True},
-               state_partitions=spark.sparkContext.defaultParallelism)
+               shuffle_partitions=spark.sparkContext.defaultParallelism)
     return layout
 
 

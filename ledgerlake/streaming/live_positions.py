@@ -5,7 +5,9 @@ The stream of bronze trade rows is processed per micro-batch with
 
 1. the batch is cleaned like silver trades (first arrival per ``trade_id``,
    snapshot, delete and op-less rows dropped) and trades already applied in
-   an earlier batch are removed with an anti-join on the applied-id table,
+   an earlier batch are removed with an anti-join on the applied-id table
+   (it lists every cleaned trade, so that a correction never replaces a first
+   arrival that changed no holding),
    which is partitioned by id range so a batch reads only the ranges it
    touches (new trades carry new ids, corrections a few old ones);
 2. the stored state of the touched (account, ticker) keys is read (one
@@ -60,7 +62,7 @@ def _id_range(c="trade_id"):
 def apply_trade_batch(spark: SparkSession, batch: DataFrame, state_path: str, ids_path: str,
                       buckets: int = 16) -> None:
     """Fold one batch of bronze trade rows onto the stored position state."""
-    trades = eligible_trades(SV.silver_trades(batch)).withColumn("id_range", _id_range())
+    trades = SV.silver_trades(batch).withColumn("id_range", _id_range())
     if table_exists(spark, ids_path):
         # Only the id ranges this batch touches are read (partition pruning);
         # a batch touching more than MAX_PRUNED_RANGES ranges reads them all.
@@ -74,13 +76,15 @@ def apply_trade_batch(spark: SparkSession, batch: DataFrame, state_path: str, id
     trades = trades.checkpoint(eager=True)
     if trades.isEmpty():
         return
-    opening = None
-    if table_exists(spark, state_path):
-        stored = read_keyed(spark, state_path)
-        keys = trades.select(*KEYS).distinct()
-        opening = stored.join(keys, [stored[k].eqNullSafe(keys[k]) for k in KEYS], "left_semi")
-    state = fold_state(trades.drop("id_range"), opening)
-    upsert(spark, state_path, state, KEYS, [], buckets, prefer_stored_on_tie=False)
+    eligible = eligible_trades(trades.drop("id_range"))
+    if not eligible.isEmpty():
+        opening = None
+        if table_exists(spark, state_path):
+            stored = read_keyed(spark, state_path)
+            keys = eligible.select(*KEYS).distinct()
+            opening = stored.join(keys, [stored[k].eqNullSafe(keys[k]) for k in KEYS], "left_semi")
+        state = fold_state(eligible, opening)
+        upsert(spark, state_path, state, KEYS, [], buckets, prefer_stored_on_tie=False)
     trades.select("trade_id", "id_range").write.mode("append").partitionBy("id_range") \
         .parquet(ids_path)
 

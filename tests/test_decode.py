@@ -39,6 +39,13 @@ def decoded(spark):
         _msg(15, good, None),
         _msg(15, good, None),
         _msg(16, b'{"x":1}', None, topic="ledgerdb.public.audit_log"),
+        _msg(17, b'{"trade_id":1} garbage'),
+        _msg(18, b'{"trade_id":1}{"trade_id":2}'),
+        _msg(19, b'{"trade_id":1},{"trade_id":2}'),
+        _msg(20, b'{"trade_id":1}],[{"trade_id":2}'),
+        _msg(21, b'{"trade_id":1},"x":2'),
+        _msg(22, b''),
+        _msg(23, b' {"trade_id":1,"trade_id":9,"price":1.50}\n'),
     ]
     return spark.createDataFrame(rows, S.KAFKA_MESSAGE)
 
@@ -47,19 +54,21 @@ def test_reasons(decoded):
     got = {r.offset: r.reason for r in ingest.reject_rows(ingest.dedupe_messages(decoded)).collect()}
     assert got == {1: "null_value", 2: "invalid_utf8", 3: "invalid_json", 4: "not_object",
                    5: "not_object", 6: "type_mismatch", 7: "type_mismatch", 8: "type_mismatch",
-                   9: "type_mismatch", 10: "type_mismatch", 11: "type_mismatch"}
+                   9: "type_mismatch", 10: "type_mismatch", 11: "type_mismatch",
+                   **dict.fromkeys(range(17, 23), "invalid_json")}
 
 
 def test_bronze_rows(decoded):
     rows = {r._kafka_offset: r for r in
             ingest.bronze_rows(ingest.dedupe_messages(decoded), "trades").collect()}
-    assert sorted(rows) == [12, 13, 14, 15]
+    assert sorted(rows) == [12, 13, 14, 15, 23]
     r = rows[12]
     assert (r.trade_id, r.account_id, r.ticker, r.trade_type, r.quantity, r.price, r.traded_at,
             r._cdc_op) == (1, 2, "AAA", "BUY", 3, "1.5000", 10, "u")
     assert rows[13].ticker is None and rows[13]._cdc_op == ""
     assert rows[14].price is None and rows[14]._cdc_op == "d"
     assert rows[15]._cdc_op == ""
+    assert (rows[23].trade_id, rows[23].price) == (9, "1.5")  # the last of repeated names; numbers as plain text
 
 
 def test_every_message_lands_once(decoded):
@@ -67,7 +76,7 @@ def test_every_message_lands_once(decoded):
     bad = {r.offset for r in ingest.reject_rows(deduped).collect()}
     good = {r._kafka_offset for r in ingest.bronze_rows(deduped, "trades").collect()}
     assert not bad & good
-    assert bad | good == set(range(1, 16))
+    assert bad | good == set(range(1, 24)) - {16}
 
 
 def _python_reason(value, fields):

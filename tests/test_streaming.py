@@ -8,6 +8,8 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from ledgerlake import schemas as S
 from ledgerlake.operators.ledger import replay_holdings
@@ -81,3 +83,68 @@ def test_live_positions_match_replay_across_batches(spark, tmp_path):
                               "timestamp_micros(traded_at) AS traded_at")
     assert bag(got.collect()) == bag(replay_holdings(typed).collect())
     assert all(r.shares_held >= Decimal(0) for r in got.collect())
+
+
+def _messages(spark, positions, path):
+    """Made-up trade messages; every fifth value is not JSON."""
+    rows = [(None, b"{bad" if o % 5 == 0 else b'{"trade_id":%d}' % (p * 1000 + o), S.TRADES_TOPIC, p, o,
+             datetime(2026, 3, 1) + timedelta(days=10 * p, minutes=o), 0, None) for p, o in positions]
+    spark.createDataFrame(rows, S.KAFKA_MESSAGE).coalesce(1).write.parquet(str(path))
+
+
+def test_broker_partitions_read_days_apart_lose_nothing(spark, tmp_path):
+    layout = ingest.IngestLayout(str(tmp_path / "lake"))
+    new = [(p, o) for p in (2, 0, 1) for o in range(20)]
+    batches = [new[:20], new[20:40] + new[:5], new[40:], new[10:30]]  # the newest partition first, some read again
+
+    def source():
+        return ingest.message_stream(spark, str(tmp_path / "in" / "*"), max_files_per_trigger=1)
+
+    for step in (batches[:2], batches[2:]):
+        for positions in step:
+            _messages(spark, positions, tmp_path / "in" / f"b{batches.index(positions)}")
+        ingest.run_ingest(spark, source, layout, ("trades",), trigger={"availableNow": True})
+    stored = [(r._kafka_partition, r._kafka_offset) for r in ingest.read_ingested(spark, layout, "trades").collect()]
+    rejected = [(r.partition, r.offset) for r in ingest.read_rejects(spark, layout).collect()]
+    assert sorted(stored + rejected) == sorted(new)
+    assert all(o % 5 == 0 for _, o in rejected)
+
+
+def test_one_day_is_written_by_several_tasks(spark, tmp_path):
+    _messages(spark, [(0, o) for o in range(200)], tmp_path / "in")
+    layout = ingest.IngestLayout(str(tmp_path / "lake"))
+    ingest.run_ingest(spark, lambda: ingest.message_stream(spark, str(tmp_path / "in")), layout, ("trades",), False,
+                      {"availableNow": True}, shuffle_partitions=4)
+    written = ingest.read_ingested(spark, layout, "trades")
+    assert written.count() == 160 and len(written.inputFiles()) > 1
+
+
+def test_a_failing_stream_stops_the_others(spark, tmp_path):
+    _messages(spark, [(0, 1)], tmp_path / "in")
+    source = ingest.message_stream(spark, str(tmp_path / "in"))
+
+    def fail(batch, _):
+        raise ValueError("made-up failure")
+
+    def start(step, name, trigger):
+        return (source.writeStream.foreachBatch(step).trigger(**trigger)
+                .option("checkpointLocation", str(tmp_path / name)).start())
+
+    endless = start(lambda batch, _: None, "a", {"processingTime": "1 second"})
+    failing = start(fail, "b", {"availableNow": True})
+    with pytest.raises(StreamingQueryException):
+        ingest.await_all([endless, failing])
+    assert not endless.isActive
+
+
+def test_a_correction_never_replaces_a_first_arrival(spark, tmp_path):
+    t0 = datetime(2026, 3, 2, 9, 30)
+
+    def trade(i, kind, quantity, offset):
+        return (i, 1, "A", kind, quantity, "2.0000", int(t0.timestamp() * 1_000_000) + offset * 1_000_000,
+                t0 + timedelta(seconds=offset), S.TRADES_TOPIC, 0, offset, "c")
+
+    state, ids = str(tmp_path / "position_state"), str(tmp_path / "ids")
+    for rows in ([trade(1, "HOLD", 7, 1)], [trade(2, "BUY", 6, 2)], [trade(1, "BUY", 7, 3)]):
+        live_positions.apply_trade_batch(spark, spark.createDataFrame(rows, S.BRONZE_TRADES), state, ids)
+    assert [r.shares_held for r in live_positions.read_holdings(spark, str(tmp_path)).collect()] == [Decimal(6)]
