@@ -32,9 +32,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes word sequences that occur elsewhere; texts without any stay as they are."""
-    cut = substrings.remove_repeats(docs).where("n_removed > 0").select("key", "kept_text")
+    cut = substrings.remove_repeats(docs).where("n_removed > 0").select(*substrings.KEY, "kept_text")
     text = F.coalesce("kept_text", "text")
-    return (docs.withColumn("key", substrings.text_key("text")).join(cut, "key", "left")
+    return (substrings.with_key(docs).join(cut, substrings.KEY, "left")
             .withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 
 

@@ -28,10 +28,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tables import map_batches, stored, table
+from ledgerlake.llm.tables import map_batches, stored_rows, table
 from ledgerlake.llm.words import Words, word_groups
 
 LENGTH = 35
+#: Columns that identify a text.
+KEY = ["key_a", "key_b"]
 
 
 def _anchors(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -50,12 +52,18 @@ def _anchors(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return starts, chosen, hashes[chosen]
 
 
-def _lists(per_text: list[np.ndarray]) -> pa.Array:
-    return pa.array([x.astype("<u8").tobytes() for x in per_text], pa.binary())
-
-
-def _signed(x: np.ndarray) -> pa.Array:
-    return pa.array(x.astype(np.uint64).view(np.int64))
+def _windows(batch: pa.RecordBatch, rows: slice, hashes: np.ndarray, owner: np.ndarray) -> pa.RecordBatch:
+    """Each text's different windows with its key and how often they occur in all its copies."""
+    order = np.lexsort((hashes, owner))
+    hashes, owner = hashes[order], owner[order]
+    new = np.ones(len(hashes), dtype=bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    first = np.flatnonzero(new)
+    take = owner[first] + rows.start
+    times = np.diff(np.append(first, len(hashes))) * batch.column("copies").to_numpy()[take]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(hashes[first].view(np.int64)), *[batch.column(k).take(pa.array(take)) for k in KEY], pa.array(times)],
+        names=["hash", *KEY, "n"])
 
 
 def _short_level(length: int):
@@ -65,11 +73,7 @@ def _short_level(length: int):
                 starts, at, hashes = _anchors(words, length)
                 at, first = np.unique(at, return_index=True)
                 owner = np.searchsorted(words.first, at, side="right") - 1
-                keys = batch.column("key").slice(rows.start, rows.stop - rows.start)
-                copies = batch.column("copies").slice(rows.start, rows.stop - rows.start)
-                yield pa.RecordBatch.from_arrays(
-                    [_signed(hashes[first]), keys.take(pa.array(owner)), copies.take(pa.array(owner))],
-                    names=["hash", "key", "copies"])
+                yield _windows(batch, rows, hashes[first], owner)
     return step
 
 
@@ -85,12 +89,7 @@ def _long_level(length: int):
                 for k, known in enumerate(found[rows]):
                     part = slice(edges[k], edges[k + 1])
                     live[part] = np.isin(anchor[part], np.array(known or [], dtype=np.int64).view(np.uint64))
-                hashes = words.windows(length)[0][starts[live]]
-                keys = batch.column("key").slice(rows.start, rows.stop - rows.start)
-                copies = batch.column("copies").slice(rows.start, rows.stop - rows.start)
-                take = pa.array(owner[live])
-                yield pa.RecordBatch.from_arrays([_signed(hashes), keys.take(take), copies.take(take)],
-                                                 names=["hash", "key", "copies"])
+                yield _windows(batch, rows, words.windows(length)[0][starts[live]], owner[live])
     return step
 
 
@@ -117,44 +116,43 @@ def _cut(length: int):
                     kept.append(b" ".join([raw[s:e] for s, e in zip(words.starts[stay].tolist(),
                                                                     words.ends[stay].tolist())]).decode())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
-                 pa.array(kept, pa.string())], names=["key", "n_words", "n_removed", "kept_text"])
+                [*[batch.column(k) for k in KEY], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
+                 pa.array(kept, pa.string())], names=[*KEY, "n_words", "n_removed", "kept_text"])
     return step
 
 
 def _repeated(windows: DataFrame) -> DataFrame:
-    """``key`` and ``found``: its windows that start at two places or more, in all texts and copies.
+    """The key of a text and ``found``: its windows that start at two places or more, in all texts and copies.
 
     Counting comes first, so a window in very many texts is one row per task
     when it is shuffled; what returns to the texts is distinct per text.
     """
-    per_text = windows.groupBy("hash", "key").agg(F.sum("copies").alias("n"))
-    counted = stored(per_text)
-    twice = counted.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1").select("hash")
-    return counted.join(twice, "hash").groupBy("key").agg(F.collect_list("hash").alias("found"))
+    windows = stored_rows(windows, "windows")
+    twice = windows.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1").select("hash")
+    return windows.join(twice, "hash").groupBy(*KEY).agg(F.collect_list("hash").alias("found"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Per distinct text: ``key`` (see ``text_key``), ``n_words``, ``n_removed`` and ``kept_text``."""
-    texts = stored(docs.select(F.coalesce(docs.text, F.lit("")).alias("text"))
-                   .groupBy(text_key("text").alias("key"))
-                   .agg(F.first("text").alias("text"), F.count("*").alias("copies")))
-    schema = "hash long, key string, copies long"
+    """Per distinct text: its key (see ``with_key``), ``n_words``, ``n_removed`` and ``kept_text``."""
+    texts = stored_rows(with_key(docs.select(F.coalesce(docs.text, F.lit("")).alias("text"))).groupBy(*KEY)
+                        .agg(F.first("text").alias("text"), F.count("*").alias("copies")), "texts")
+    schema = "hash long, key_a long, key_b long, n long"
     short = _repeated(map_batches(texts, _short_level(length), schema))
-    candidates = texts.join(short, "key")
+    candidates = texts.join(short, KEY)
     long = _repeated(map_batches(candidates, _long_level(length), schema))
-    return map_batches(texts.join(long, "key", "left"), _cut(length),
-                       "key string, n_words long, n_removed long, kept_text string")
+    return map_batches(texts.join(long, KEY, "left"), _cut(length),
+                       "key_a long, key_b long, n_words long, n_removed long, kept_text string")
 
 
-def text_key(column: str):
-    """A key that equal texts share; null counts as empty."""
-    return F.md5(F.coalesce(F.col(column), F.lit("")))
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with the columns ``KEY``, 128 bits that equal texts share; null counts as empty."""
+    text = F.coalesce("text", F.lit(""))
+    return docs.withColumns({"key_a": F.xxhash64(text), "key_b": F.xxhash64(F.lit("second"), text)})
 
 
 def remove_repeats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words kept and removed per document when sequences of 35 words may occur once only."""
-    docs = table(spark, source_dir, "documents")
-    cut = remove_repeats(docs).select("key", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
-    return (docs.select("doc_id", text_key("text").alias("key")).join(cut, "key")
-            .select("doc_id", "n_words", "n_removed", "kept_sha256"))
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    cut = stored_rows(remove_repeats(docs).select(*KEY, "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")),
+                      "digests")
+    return with_key(docs).drop("text").join(cut, KEY).select("doc_id", "n_words", "n_removed", "kept_sha256")

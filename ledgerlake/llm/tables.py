@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.session import checkpoint_root, ship_package
+from ledgerlake.session import checkpoint_root, run_dir, ship_package
 
 #: Rows per Arrow batch: texts can be long, so batches are kept short.
 BATCH_ROWS = 256
@@ -30,3 +30,10 @@ def stored(df: DataFrame) -> DataFrame:
     """The rows written once to the shared checkpoint folder, so later steps do not recompute them."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def stored_rows(df: DataFrame, name: str) -> DataFrame:
+    """Like ``stored``, as compressed Parquet: a third of the size for texts, but without their partitioning."""
+    path = run_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

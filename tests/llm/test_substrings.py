@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.substrings import remove_repeats, text_key
+from ledgerlake.llm.substrings import KEY, remove_repeats, with_key
 
 
 def brute(texts, length):
@@ -36,7 +36,7 @@ def test_equals_brute_force(spark, length):
         texts.append(rng.choice([" ", "\n", "\t "]).join(body[:at] + passage[cut:cut + rng.randrange(60)] + body[at:]))
     texts += texts[10:14]
     df = spark.createDataFrame([(t, "x") for t in texts], "text string, hash string")
-    got = {r.key: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeats(df, length).collect()}
-    keys = [r.key for r in df.select(text_key("text").alias("key")).collect()]
+    got = {(r.key_a, r.key_b): (r.n_words, r.n_removed, r.kept_text) for r in remove_repeats(df, length).collect()}
+    keys = [tuple(r) for r in with_key(df).select(*KEY).collect()]
     assert [got[k] for k in keys] == brute(texts, length)
     assert remove_repeats(df.where(F.lit(False)), length).count() == 0
