@@ -25,11 +25,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import components
-from ledgerlake.llm.tables import map_batches, stored, table
+from ledgerlake.llm.tables import map_batches, stored, stored_rows, table
 from ledgerlake.llm.words import Words, _range_hash, mix, word_groups
 
 N = 5
@@ -75,15 +76,22 @@ def _nodes(docs: DataFrame, n: int) -> DataFrame:
     return map_batches(docs, step, "doc_id long, size long, node long")
 
 
+def _unpack(column: pa.Array) -> pa.Array:
+    open_text = zstandard.ZstdDecompressor().decompress
+    return pa.array([open_text(x) for x in column.to_pylist()], pa.large_binary()).cast(pa.large_string())
+
+
 def _texts(docs: DataFrame, n: int) -> DataFrame:
-    """One text for each different set, partitioned by ``node`` so that later joins leave texts in place."""
+    """One compressed text for each different set, partitioned by ``node`` so that later joins leave texts in place."""
     def step(batches):
         for batch in batches:
             sets = [(len(s) > 0, _node(s)) for s in _each_set(batch.column("text"), n)]
-            rows = pa.RecordBatch.from_arrays([pa.array([s[1] for s in sets], pa.int64()), batch.column("text")],
-                                              names=["node", "text"])
+            pack = zstandard.ZstdCompressor().compress
+            packed = [pack((t or "").encode()) for t in batch.column("text").to_pylist()]
+            rows = pa.RecordBatch.from_arrays([pa.array([s[1] for s in sets], pa.int64()), pa.array(packed, pa.binary())],
+                                              names=["node", "packed"])
             yield rows.filter(pa.array([s[0] for s in sets], pa.bool_()))
-    return map_batches(docs.select("text"), step, "node long, text string").dropDuplicates(["node"])
+    return map_batches(docs.select("text"), step, "node long, packed binary").dropDuplicates(["node"])
 
 
 def _frequent(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +107,7 @@ def _frequent(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
                                               names=["gram", "n"])
         seen, held = [], 0
         for batch in batches:
-            for grams in _each_set(batch.column("text"), n):
+            for grams in _each_set(_unpack(batch.column("packed")), n):
                 seen.append(grams)
                 held += len(grams)
             if held > 1 << 22:
@@ -122,7 +130,7 @@ def _prefixes(texts: DataFrame, n: int, percent: int) -> DataFrame:
         grams, counts = known.value
         for batch in batches:
             out, sizes, rests, nodes = [], [], [], []
-            for s in _each_set(batch.column("text"), n):
+            for s in _each_set(_unpack(batch.column("packed")), n):
                 if not len(s):
                     continue
                 keep = len(s) - (-(-percent * len(s) // 100)) + 1
@@ -146,42 +154,45 @@ def _linked(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFra
     def compare(batches):
         for batch in batches:
             keep = []
-            for x, y in zip(_each_set(batch.column("x"), n), _each_set(batch.column("y"), n)):
+            for x, y in zip(_each_set(_unpack(batch.column("x")), n), _each_set(_unpack(batch.column("y")), n)):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("x")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("y")), "b"))
+    both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("packed").alias("x")), "a")
+            .join(texts.select(F.col("node").alias("b"), F.col("packed").alias("y")), "b"))
     return stored(map_batches(both, compare, "a long, b long"))
 
 
 def similar_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least ``doc_id`` reachable by links."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    nodes = stored(_nodes(docs, n))
+    nodes = stored_rows(_nodes(docs, n), "nodes")
     texts = stored(_texts(docs, n))
 
     index = _prefixes(texts, n, percent)
-    lists = index.groupBy("gram").agg(F.count("*").alias("n"), F.min(F.struct("size", "node")).alias("head"))
-    index = stored(index.join(lists.where("n > 1").select("gram", "head"), "gram"))
+    shared = index.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    index = stored_rows(index.join(shared, "gram"), "index")
+    heads = index.groupBy("gram").agg(F.min(F.struct("size", "node")).alias("head"))
+    with_head = index.join(heads, "gram")
     near = f"size * {percent} <= 100 * head.size AND node <> head.node"
-    first = index.where(near).select(F.col("head.node").alias("a"), F.col("node").alias("b")).distinct()
-    links = _linked(stored(first), texts, n, percent)
+    first = with_head.where(near).select(F.col("head.node").alias("a"), F.col("node").alias("b")).distinct()
+    first = stored_rows(first, "pairs")
+    links = _linked(first, texts, n, percent)
 
     # What the first comparisons did not settle: pairs of a list in different components.
     group = components(links)
     index = (index.join(group, "node", "left")
              .select("gram", "node", "size", "rest", F.coalesce("component", "node").alias("component")))
     open_lists = index.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-    index = stored(index.join(open_lists.where("lo <> hi").select("gram"), "gram"))
+    index = stored_rows(index.join(open_lists.where("lo <> hi").select("gram"), "gram"), "open_index")
     x, y = index.alias("x"), index.alias("y")
     reach = (F.least("x.rest", "y.rest") + 1) * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent
     across = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component")) & reach)
               .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     settled = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = _linked(stored(across.join(settled, ["a", "b"], "left_anti")), texts, n, percent)
+    more = _linked(stored_rows(across.join(settled, ["a", "b"], "left_anti"), "pairs"), texts, n, percent)
     group = components(links.union(more))
 
     member = nodes.join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
