@@ -23,10 +23,11 @@ from ledgerlake.schemas import BALANCE, PRICE
 
 
 def strict_decimal(c: Column | str, dtype: T.DecimalType) -> Column:
-    """Decimal text -> ``dtype``; text that is not a number (or does not fit)
-    fails the job, whatever the session's ANSI setting."""
+    """Decimal text -> ``dtype``; text that is not a number, or does not fit
+    exactly, fails the job, whatever the session's ANSI setting."""
     col = F.col(c) if isinstance(c, str) else c
-    parsed = col.try_cast(dtype)
+    rounded = col.try_cast(dtype)
+    parsed = F.when(rounded == col.try_cast(T.DecimalType(38, 18)), rounded)
     bad = F.raise_error(F.concat(F.lit(f"not a {dtype.simpleString()}: "), col))
     return F.when(col.isNotNull() & parsed.isNull(), bad.cast(dtype)).otherwise(parsed)
 

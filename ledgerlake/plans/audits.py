@@ -124,7 +124,7 @@ DECIMAL_TEXT = {
     "market_prices": {"open_price": (14, 4), "high_price": (14, 4),
                       "low_price": (14, 4), "close_price": (14, 4)},
 }
-_VALID_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+_VALID_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def decimal_text_audit(tables: Mapping[str, DataFrame]) -> DataFrame:

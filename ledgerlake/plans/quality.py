@@ -263,7 +263,7 @@ def profile_tables(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
             cols = list(df.columns)
             return (name, n, n == 0, cols, all(c in cols for c in S.LINEAGE_COLUMNS), None)
         except Exception as exc:  # a broken table must not stop the others
-            return (name, None, None, None, None, f"{type(exc).__name__}: {exc}"[:2000])
+            return (name, None, None, None, None, f"{type(exc).__name__}: {exc}")
 
     # The tables are independent: their count jobs run side by side.
     with ThreadPoolExecutor(max_workers=max(1, len(paths))) as pool:

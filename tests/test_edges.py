@@ -113,3 +113,14 @@ def test_same_ingest_time_ties_on_the_message_position(spark):
     null_op = [(2, 1, "X", "BUY", 1, "1.0000", 0, t, S.TRADES_TOPIC, 0, 3, None)]
     assert silver.silver_trades(spark.createDataFrame(null_op, S.BRONZE_TRADES)) \
         .filter(F.col("trade_id") == 2).count() == 0
+
+
+def test_decimal_text_is_taken_exactly_or_not_at_all(spark):
+    from ledgerlake.functions.decimal import parse_price
+    from ledgerlake.plans.audits import _VALID_DECIMAL
+    good = spark.createDataFrame([("1.2345",), ("1.50000",), (None,)], "p string")
+    assert [r[0] for r in good.select(parse_price("p")).collect()] == [D("1.2345"), D("1.5000"), None]
+    with pytest.raises(PySparkException):
+        spark.createDataFrame([("1.23456",)], "p string").select(parse_price("p")).collect()
+    texts = spark.createDataFrame([("1.5",), ("1.5\n",)], "p string")
+    assert [r[0] for r in texts.select(texts.p.rlike(_VALID_DECIMAL)).collect()] == [True, False]
