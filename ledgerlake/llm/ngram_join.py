@@ -9,8 +9,11 @@ between sets save most of the work:
   blocks by position and size, and blocks that cannot reach the similarity are
   skipped by the join condition;
 * every set of a list is first compared with the list's smallest set. Sets
-  similar to the same one take over its links: they are in one component, so
-  only pairs across components remain to be compared.
+  similar to the same one are in one component, so only pairs across components
+  remain to be compared to know all components;
+* every link lies inside a component. All links are found by comparing the sets
+  of each component with each other, in blocks, so that a text is sent once for
+  each block and not once for each pair.
 
 The order of n-grams affects speed alone: the most frequent ones are found by
 counting all texts, and as many are remembered as ``FREQUENT`` says.
@@ -22,6 +25,7 @@ than ``n`` form one n-gram. Repeated rows, also with one ``doc_id``, are linked.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +41,17 @@ N = 5
 PERCENT = 75
 #: Frequent n-grams that every task knows; eight bytes each.
 FREQUENT = 500_000
+#: A component is compared in blocks of about this many n-grams and sets.
+BLOCK_GRAMS, BLOCK_SETS = 1 << 20, 512
+
+
+class SimilarTexts(NamedTuple):
+    """All links of a corpus, between sets of n-grams, and the documents that have these sets."""
+
+    #: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` (other documents it is similar to) and ``set_id``.
+    documents: DataFrame
+    #: ``a`` and ``b``, the ``set_id`` of two different similar sets, each pair once, and ``n_common`` n-grams.
+    pairs: DataFrame
 
 
 def _sets(words: Words, n: int) -> Iterator[np.ndarray]:
@@ -164,8 +179,81 @@ def _linked(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFra
     return stored(map_batches(both, compare, "a long, b long"))
 
 
-def similar_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the least ``doc_id`` reachable by links."""
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams each two sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, gram, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts[gram] > 1
+    owner, gram = owner[shared], (np.cumsum(counts > 1) - 1)[gram[shared]]
+    order = np.argsort(gram, kind="stable")
+    owner, gram = owner[order], gram[order]
+    common = np.zeros((len(sets), len(sets)), np.int64)
+    total, width = int(np.count_nonzero(counts > 1)), max(1, (1 << 22) // len(sets))
+    for at in range(0, total, width):
+        part = slice(*np.searchsorted(gram, [at, at + width]))
+        has = np.zeros((len(sets), min(width, total - at)), np.float32)
+        has[owner[part], gram[part] - at] = 1
+        common += (has @ has.T).astype(np.int64)
+    return common
+
+
+def _blocks(group: DataFrame, texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """The sets to compare with each other: rows with equal ``component``, ``lo`` and ``hi``, in sequence.
+
+    A set of block ``part`` meets its own block and every other one of its component.
+    """
+    sets = group.join(copies, "node")
+    parts = F.ceil(F.greatest(F.sum("size") / BLOCK_GRAMS, F.count("*") / BLOCK_SETS)).cast("int")
+    # At most one row for each full block of the corpus.
+    large = sets.groupBy("component").agg(parts.alias("parts")).where("parts > 1")
+    sets = (sets.join(F.broadcast(large), "component", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+            .withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int")))
+    return (sets.join(texts, "node")
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .select("component", F.least("part", "other").alias("lo"), F.greatest("part", "other").alias("hi"),
+                    "part", "node", "copies", "packed")
+            .repartition("component", "lo", "hi").sortWithinPartitions("component", "lo", "hi"))
+
+
+def _compared(blocks: DataFrame, n: int, percent: int, count: bool) -> DataFrame:
+    """All links inside the components: as pairs, or the number of linked documents by ``node``."""
+    def links(key, rows):
+        part, node, copies, sets = zip(*rows)
+        part, node, copies = np.array(part), np.array(node), np.array(copies)
+        common, size = _common(sets), np.array([len(s) for s in sets])
+        near = 100 * common >= percent * (size[:, None] + size - common)
+        near &= (part[:, None] != part) if key[1] != key[2] else ~np.eye(len(sets), dtype=bool)
+        if count:
+            return node, near @ copies
+        a, b = np.nonzero(near & (node[:, None] < node))
+        return node[a], node[b], common[a, b]
+
+    names = ["node", "n"] if count else ["a", "b", "n_common"]
+
+    def step(batches):
+        now, rows, found = None, [], []
+        for batch in batches:
+            keys = zip(*(batch.column(c).to_pylist() for c in ("component", "lo", "hi")))
+            values = (batch.column(c).to_pylist() for c in ("part", "node", "copies"))
+            for key, *row in zip(keys, *values, _each_set(_unpack(batch.column("packed")), n)):
+                if key != now:
+                    if len(rows) > 1:
+                        found.append(links(now, rows))
+                    now, rows = key, []
+                    if len(found) > 1000 or found and len(found[-1][0]) > 10_000:
+                        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=names)
+                        found = []
+                rows.append(row)
+        if len(rows) > 1:
+            found.append(links(now, rows))
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=names)
+
+    return map_batches(blocks, step, ", ".join(f"{c} long" for c in names))
+
+
+def _grouped(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Documents with ``node`` and ``component_id``, the component of each linked node, and the texts."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     nodes = stored_rows(_nodes(docs, n), "nodes")
     texts = stored(_texts(docs, n))
@@ -197,11 +285,32 @@ def similar_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataF
 
     member = nodes.join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = member.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
-    return (member.join(least, "component", "left")
-            .select("doc_id", F.col("size").alias("n_shingles"),
-                    F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id")))
+    member = (member.join(least, "component", "left")
+              .select("doc_id", "node", F.col("size").alias("n_shingles"),
+                      F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id")))
+    return member, group, texts
+
+
+def similar_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id``, the least ``doc_id`` reachable by links."""
+    return _grouped(docs, n, percent)[0].select("doc_id", "n_shingles", "component_id")
+
+
+def similar_texts(docs: DataFrame, n: int = N, percent: int = PERCENT) -> SimilarTexts:
+    """The groups of ``similar_groups`` with every link inside them."""
+    member, group, texts = _grouped(docs, n, percent)
+    copies = (member.where("n_shingles > 0").groupBy("node")
+              .agg(F.count("*").alias("copies"), F.first("n_shingles").alias("size")))
+    blocks = _blocks(group, texts, copies)
+    others = _compared(blocks, n, percent, count=True).groupBy("node").agg(F.sum("n").alias("others"))
+    known = copies.join(others, "node", "left").select(
+        "node", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
+    documents = member.join(known, "node", "left").select(
+        "doc_id", "n_shingles", "component_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.col("node").alias("set_id"))
+    return SimilarTexts(documents, _compared(blocks, n, percent, count=False))
 
 
 def similar_groups_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Groups of near-duplicate documents over five-word shingles."""
-    return similar_groups(table(spark, source_dir, "documents"))
+    """Groups of near-duplicate documents over five-word shingles, with each document's number of links."""
+    return similar_texts(table(spark, source_dir, "documents")).documents.drop("set_id")

@@ -5,15 +5,19 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.ngram_join import similar_groups
+from ledgerlake.llm import ngram_join
+from ledgerlake.llm.ngram_join import similar_groups, similar_texts
+
+
+def shingles(text):
+    w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
 def brute(rows):
-    def shingles(text):
-        w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
     sets = [(i, shingles(t)) for i, t in rows]
     parent = list(range(len(sets)))
     def top(k):
@@ -48,3 +52,28 @@ def test_equals_brute_force(spark):
     df = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, node int")
     assert sorted(map(tuple, similar_groups(df).collect())) == brute(rows)
     assert similar_groups(df.where(F.lit(False))).count() == 0
+
+
+@pytest.mark.parametrize("block_sets", [512, 7])
+def test_every_link_inside_a_group(spark, monkeypatch, block_sets):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", block_sets)
+    rng = random.Random(4)  # made-up words
+    texts = [None, "", "one two", "ONE two", "alone here"]
+    for size in (40, 90):
+        base = [f"w{rng.randrange(1000)}" for _ in range(size)]
+        for _ in range(25):
+            copy = list(base)
+            for _ in range(rng.randrange(3)):
+                copy[rng.randrange(size)] = f"x{rng.randrange(1000)}"
+            texts.append(" ".join(copy))
+    sets = [shingles(t) for t in texts]
+    near = lambda a, b: bool(a and b) and 100 * len(a & b) >= 75 * len(a | b)
+    found = similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    rows = found.documents.collect()
+    assert {r.doc_id: r.n_links for r in rows} == {
+        i: sum(near(a, b) for j, b in enumerate(sets) if j != i) for i, a in enumerate(sets)}
+    of = {r.set_id: frozenset(sets[r.doc_id]) for r in rows}
+    pairs = [(frozenset((of[r.a], of[r.b])), r.n_common) for r in found.pairs.collect()]
+    different = list({frozenset(s) for s in sets})
+    expected = {(frozenset((a, b)), len(a & b)) for i, a in enumerate(different) for b in different[:i] if near(a, b)}
+    assert len(pairs) == len(expected) and set(pairs) == expected
