@@ -5,12 +5,12 @@ similar sets then share one of their first n-grams (the prefix). Relations
 between sets save most of the work:
 
 * equal sets are one node, whatever their number of copies;
-* each list of the index (the sets with one n-gram in their prefix) is read in
-  blocks by position and size, and blocks that cannot reach the similarity are
-  skipped by the join condition;
-* every set of a list is first compared with the list's smallest set. Sets
-  similar to the same one are in one component, so only pairs across components
-  remain to be compared to know all components;
+* every set of a list of the index (the sets with one n-gram in their prefix) is
+  first compared with the list's smallest set. Sets similar to the same one are
+  in one component, so only pairs across components remain to be compared to
+  know all components;
+* for these, each list is cut into blocks by set size and by the n-gram's
+  position in the set. Only blocks that can reach the similarity are joined;
 * every link lies inside a component. All links are found by comparing the sets
   of each component with each other, in blocks, so that a text is sent once for
   each block and not once for each pair.
@@ -24,13 +24,13 @@ than ``n`` form one n-gram. Repeated rows, also with one ``doc_id``, are linked.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import components
@@ -164,6 +164,30 @@ def _prefixes(texts: DataFrame, n: int, percent: int) -> DataFrame:
     return map_batches(texts, step, "gram long, node long, size int, rest int")
 
 
+def _across(index: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes of different components that one list holds and that can reach the similarity."""
+    reach = lambda size, rest: ((F.least(f"x.{rest}", f"y.{rest}") + 1) * (100 + percent)
+                                >= (F.col(f"x.{size}") + F.col(f"y.{size}")) * percent)
+    index = index.withColumn("block", (F.floor(F.log("size") * 8) * 16
+                                       + F.floor((F.col("size") - F.col("rest") - 1) * 16 / F.col("size"))).cast("int"))
+    blocks = _block_pairs(index, reach)
+    x, y = index.alias("x"), index.withColumnRenamed("block", "other").alias("y")
+    return (x.join(blocks, ["gram", "block"]).alias("x")
+            .join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.other") == F.col("y.other"))
+                  & (F.col("x.component") < F.col("y.component")) & reach("size", "rest"))
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+
+
+def _block_pairs(index: DataFrame, reach: Callable[[str, str], Column]) -> DataFrame:
+    """``gram``, ``block`` and ``other``: blocks of a list whose smallest sets and earliest positions can reach it."""
+    bounds = index.groupBy("gram", "block").agg(
+        F.min("size").alias("least"), F.max("rest").alias("most"), F.min("component").alias("lo"),
+        F.max("component").alias("hi"))
+    return (bounds.alias("x").join(bounds.alias("y"), (F.col("x.gram") == F.col("y.gram"))
+                                   & (F.col("x.lo") < F.col("y.hi")) & reach("least", "most"))
+            .select("x.gram", "x.block", F.col("y.block").alias("other")))
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs of nodes whose whole sets reach the similarity."""
     def compare(batches):
@@ -274,12 +298,8 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFram
              .select("gram", "node", "size", "rest", F.coalesce("component", "node").alias("component")))
     open_lists = index.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
     index = stored_rows(index.join(open_lists.where("lo <> hi").select("gram"), "gram"), "open_index")
-    x, y = index.alias("x"), index.alias("y")
-    reach = (F.least("x.rest", "y.rest") + 1) * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent
-    across = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component")) & reach)
-              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     settled = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    across = _across(index, percent).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = _linked(stored_rows(across.join(settled, ["a", "b"], "left_anti"), "pairs"), texts, n, percent)
     group = components(links.union(more))
 

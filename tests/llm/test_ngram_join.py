@@ -77,3 +77,14 @@ def test_every_link_inside_a_group(spark, monkeypatch, block_sets):
     different = list({frozenset(s) for s in sets})
     expected = {(frozenset((a, b)), len(a & b)) for i, a in enumerate(different) for b in different[:i] if near(a, b)}
     assert len(pairs) == len(expected) and set(pairs) == expected
+
+
+def test_only_blocks_in_reach_meet(spark, monkeypatch):
+    met = []
+    pairs = ngram_join._block_pairs
+    monkeypatch.setattr(ngram_join, "_block_pairs", lambda *a: met.append(pairs(*a)) or met[-1])
+    # One list: sets of 100, 110 and 1000 n-grams that begin with its n-gram, and one of 100 that has it late.
+    rows = [(7, 1, 100, 99, 1), (7, 2, 110, 109, 2), (7, 3, 1000, 999, 3), (7, 4, 100, 76, 4)]
+    index = spark.createDataFrame(rows, "gram long, node long, size int, rest int, component long")
+    assert [tuple(r) for r in ngram_join._across(index, 75).collect()] == [(1, 2)]
+    assert met[0].count() == 1
