@@ -4,8 +4,9 @@ Each element's density is its characters per tag, lowered where much of the
 text is links. The element whose children have the largest sum of densities
 holds the article; the least density on its way up to the body is the threshold
 that further parts of the page must reach. Menus, forms, adverts, notices,
-reader comments and the like are cut by element name or by the words of their
-class, id or role before densities are computed.
+reader comments and the like are cut by element name or by a whole class, id or
+role name before densities are computed. Inside an article only adverts and
+comments are cut by such names, and elements around the article never are.
 
 Null and empty pages give an empty text. Unclosed and stray tags are tolerated.
 Repeated rows each get a result.
@@ -25,29 +26,49 @@ from ledgerlake.llm.tables import map_batches, table
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_LABEL = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = set("script style textarea title noscript template iframe svg math object".split())
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
               "span strike strong sub sup time tt u var wbr".split())
 _NOISE_TAGS = set("nav header footer aside form button select dialog menu head".split())
-#: Words of a class, id or role that mark parts around the article.
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Names of a class, id or role, or words that make up a whole name, of parts around the article.
 _NOISE_WORDS = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
                    "cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice popup "
                    "promo promoted related search share sharing sidebar social sponsor sponsored subscribe "
                    "widget".split())
+#: Words that such a name may have besides: "related-posts", but not "related-work".
+_FILL_WORDS = set("area articles bar box buttons icons links list posts site slot unit".split())
+#: Of these, the ones that are clear inside an article too.
+_CLEAR_WORDS = set("ad ads advert advertisement adverts comment comments disqus sponsored".split())
 _WHOLE = set("html body main article".split())
 _ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                 "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPE = {"ul", "ol", "dl", "table", "div", "article", "section", "body", "main", "blockquote"}
 
 
+def _names_noise(attributes: str, inside: str) -> bool:
+    """Whether a whole class, id or role name marks a part that does not belong to the article.
+
+    ``inside`` is "article", "main" or empty. Ids there are often made from headings.
+    """
+    for kind, value in _LABEL.findall(attributes):
+        clear = inside == "article" or inside == "main" and kind.lower() == "id"
+        marks = _CLEAR_WORDS if clear else _NOISE_WORDS
+        for name in value.strip("\"'").lower().split():
+            words = set(re.split(r"[-_]+", name.strip("-_")))
+            if not marks.isdisjoint(words) and words <= marks | _FILL_WORDS:
+                return True
+    return False
+
+
 class _Page:
     """Elements in page order (a parent comes before its children) and their text."""
 
     def __init__(self, source: str):
-        self.parent, self.tag, self.noise = [-1], ["body"], [False]
+        self.parent, self.tag, self.noise, self.inside = [-1], ["body"], [False], [""]
         self.texts: list[tuple[int, int, str]] = []  # (element, block, text)
         self.stack, self.block = [0], 0
         at, size = 0, len(source)
@@ -68,9 +89,37 @@ class _Page:
                     at = end.end() if end else size
             else:
                 self._open(name, found[3])
+        self._cut()
+
+    def _cut(self) -> None:
+        """Drops the text of cut elements, unless they contain the article."""
+        if True in self.noise:
+            size = [0] * len(self.tag)
+            for i, _, text in self.texts:
+                size[i] += len(text.strip())
+            for i in range(len(size) - 1, 0, -1):
+                size[self.parent[i]] += size[i]
+            under = self._under()
+            left = sum(len(text.strip()) for i, _, text in self.texts if not under[i])
+            # Teasers beside the text are articles too: an article counts if it outweighs all that is left.
+            around = set()
+            for i, tag in enumerate(self.tag):
+                if tag == "main" or tag == "article" and size[i] > left:
+                    while i >= 0 and i not in around:
+                        around.add(i)
+                        i = self.parent[i]
+            self.noise = [cut and i not in around for i, cut in enumerate(self.noise)]
+            self.noise = self._under()
+            self.texts = [t for t in self.texts if not self.noise[t[0]]]
+
+    def _under(self) -> list[bool]:
+        under = list(self.noise)
+        for i in range(1, len(under)):
+            under[i] = under[i] or under[self.parent[i]]
+        return under
 
     def _text(self, text: str) -> None:
-        if text and not self.noise[self.stack[-1]]:
+        if text:
             self.texts.append((self.stack[-1], self.block, text))
 
     def _open(self, name: str, attributes: str) -> None:
@@ -80,12 +129,13 @@ class _Page:
             self.block += 1
             self._end_open({"p"} | _ENDS_ITSELF.get(name, set()))
         top = self.stack[-1]
-        labels = re.split(r"[^a-z0-9]+", " ".join(_LABEL.findall(attributes)).lower()) if attributes else ()
-        cut = name in _NOISE_TAGS or name not in _WHOLE and (
-            not _NOISE_WORDS.isdisjoint(labels) or bool(attributes and _HIDDEN.search(attributes)))
+        inside = self.inside[top]
+        cut = name in _NOISE_TAGS or name not in _WHOLE and bool(attributes) and (
+            name not in _HEADINGS and _names_noise(attributes, inside) or bool(_HIDDEN.search(attributes)))
         self.parent.append(top)
         self.tag.append(name)
-        self.noise.append(self.noise[top] or cut)
+        self.noise.append(cut)
+        self.inside.append("article" if "article" in (name, inside) else "main" if name == "main" else inside)
         if name not in _VOID:
             self.stack.append(len(self.tag) - 1)
         elif name == "br":

@@ -18,6 +18,12 @@ NAV = '<nav><ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li></ul
      f'<p>x</p><p>{LONG}</p></div><div class="comments"><p>{LONG * 5}</p></div><script>a="</p>"</script>'
      f'<form>{LONG}</form></body>', f"T\n{LONG}\nx\n{LONG}"),
     (f"<article><h1>T</h1><p>{LONG}</article>", f"T\n{LONG}"),
+    (f'<div class="content has-sidebar"><article><h2 id="search-results">S</h2><p>{LONG}</p><section id="related-work">'
+     f'<p>R {LONG}</p></section><div id="notice">N</div><div class="ad">Buy</div></article></div>',
+     f"S\n{LONG}\nR {LONG}\nN"),
+    (f'<div class="widget"><main><h2 id="share">S</h2><p>{LONG}</p></main></div><div class="related-posts">x</div>',
+     f"S\n{LONG}"),
+    (f'<div><p>{LONG}</p><p>{LONG}</p></div><aside><article>Teaser</article></aside>', f"{LONG}\n{LONG}"),
 ])
 def test_pages(page, text):
     assert main_text(page) == text
