@@ -2,8 +2,9 @@
 
 Each element's density is its characters per tag, lowered where much of the
 text is links. The element whose children have the largest sum of densities
-holds the article; the least density on its way up to the body is the threshold
-that further parts of the page must reach. Menus, forms, adverts, notices,
+holds the article, or its parent if several children of that hold article text;
+the least density on the way up to and including the body is the threshold that
+further parts of the page must reach. Menus, forms, adverts, notices,
 reader comments and the like are cut by element name or by a whole class, id or
 role name before densities are computed. Inside an article only adverts and
 comments are cut by such names, and elements around the article never are.
@@ -192,13 +193,26 @@ def _chosen(page: _Page) -> list[bool]:
         if i:
             total[page.parent[i]] += density[i]
     best = max((i for i in range(n) if page.tag[i] not in _INLINE), key=lambda i: (total[i], -i))
-    threshold, i = density[best], best
+    threshold, i, whole = density[best], best, False
     while i > 0:
         if page.tag[i] in ("article", "main"):
-            best = i
+            best, whole = i, True
         i = page.parent[i]
-        if i > 0:
-            threshold = min(threshold, density[i])
+        threshold = min(threshold, density[i])
+    children: dict[int, list[int]] = {}
+    for i in range(1, n):
+        children.setdefault(page.parent[i], []).append(i)
+    mostly_links = lambda i: link_tags[i] > 1 and 2 * links[i] > chars[i]
+    # An article in several parts: a further child of the parent is about as dense, and not small.
+    part, path = best, [best]
+    while part > 0 and not whole:
+        up = page.parent[part]
+        if any(i != part and page.tag[i] not in _INLINE and not mostly_links(i) and 2 * density[i] >= density[part]
+               and 5 * chars[i] >= chars[part] for i in children[up]):
+            best = up
+        path.append(up)
+        part = up
+    menus = {i for up in path[1:] for i in children[up] if mostly_links(i)} - set(path)
     beside = page.parent[best]
     keep = [False] * n
     for i in range(n):
@@ -206,7 +220,7 @@ def _chosen(page: _Page) -> list[bool]:
         # Besides the best element: its dense siblings, unless it is the page's article.
         sibling = (up == beside and page.tag[best] not in ("article", "main", "body")
                    and (density[i] >= threshold or re.fullmatch("h[1-6]", page.tag[i]) is not None))
-        keep[i] = i == best or sibling or up >= 0 and keep[up]
+        keep[i] = i == best or sibling or up >= 0 and keep[up] and i not in menus
     return keep
 
 

@@ -29,6 +29,17 @@ def test_pages(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("around", ["<div>{}</div>", "{}", "<div><div>{}</div></div>"])
+def test_sections_of_unequal_density(around):
+    sections = [[(letter * 9 + " ") * (size // 10) for _ in range(8)] for letter, size in zip("abc", (250, 240, 230))]
+    sections.append(["A short end."])
+    page = "".join("<section>" + "".join(f"<p>{p}</p>" for p in s) + "</section>" for s in sections)
+    links = "<div>" + '<a href="/x">Some other page</a> ' * 9 + "</div>"
+    assert main_text(f"<body>{links}{around.format(page)}{links}</body>") == "\n".join(
+        p.strip() for s in sections for p in s)
+    assert main_text(f"<body>{around.format(page)}</body>") == "\n".join(p.strip() for s in sections for p in s)
+
+
 def test_table(spark):
     rows = [(1, "u", None), (2, None, "<p>é🙂"), (2, None, "<p>é🙂"), (None, "u", "<b>" * 3000 + "deep")]
     df = spark.createDataFrame(rows, "page_id long, url string, html string")
