@@ -14,93 +14,81 @@ Null texts count as empty and give no ids. Columns other than ``doc_id`` and
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
-from collections.abc import Iterator
-from functools import lru_cache
+import re
 from heapq import heappop, heappush
 
-import numpy as np
-import pyarrow as pa
 import regex
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.llm.tables import map_batches, table
+from ledgerlake.llm.encoding import KnownPieces, encode_table
+from ledgerlake.llm.tables import table
+
+_WORD_BITS = 256
+
 
-#: The split pattern published with the rank files.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Python's white space has four control characters (0x1C to 0x1F) more than Unicode's.
 _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD_BITS = 256
-_CACHE_ENTRIES = 200_000
-_CACHE_LENGTH = 64
-
-
-class RankQueue:
-    """Positions by merge rank; ``pop`` gives the lowest rank's leftmost position."""
-
-    def __init__(self):
-        self.buckets: dict[int, list[int]] = {}
-        self.words: dict[int, int] = {}
-        self.summary = 0
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is None:
-            self.buckets[rank] = [position]
-            word, bit = divmod(rank, _WORD_BITS)
-            self.words[word] = self.words.get(word, 0) | 1 << bit
-            self.summary |= 1 << word
-        else:
-            heappush(bucket, position)
-
-    def pop(self) -> tuple[int, int] | None:
-        if not self.summary:
-            return None
-        word = (self.summary & -self.summary).bit_length() - 1
-        bits = self.words[word]
-        rank = word * _WORD_BITS + (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.words[word] = bits & (bits - 1)
-            if not self.words[word]:
-                self.summary &= self.summary - 1
-        return rank, position
+#: Contractions, then letters, numbers and others with a space in front if there is one, then white space.
+_SPLIT = "'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+"
+_split = regex.compile(_SPLIT.format(letter=r"\p{L}", number=r"\p{N}", space=_SPACES)).findall
+_split_ascii = re.compile(_SPLIT.format(letter="A-Za-z", number="0-9", space=r"\t-\r ")).findall
+
+
+def split(text: str) -> list[str]:
+    """The pre-tokens of a text; ``re`` is three times faster, but knows no classes of other letters."""
+    return _split_ascii(text) if text.isascii() else _split(text)
 
 
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one pre-token."""
+    """The ids of one pre-token: always the lowest rank's leftmost pair is merged next."""
     if piece in ranks:
         return [ranks[piece]]
-    n = len(piece)
+    n, rank_of = len(piece), ranks.get
     end = list(range(1, n + 1))      # part at i covers piece[i:end[i]]; 0 marks a merged-away part
     before = list(range(-1, n - 1))
-    pair_rank: list[int | None] = [None] * n
-    queue = RankQueue()
-
-    def look(i: int) -> None:
-        j = end[i]
-        rank = ranks.get(piece[i:end[j]]) if j < n else None
-        pair_rank[i] = rank
-        if rank is not None:
-            queue.push(rank, i)
-
-    for i in range(n - 1):
-        look(i)
-    while (top := queue.pop()) is not None:
-        rank, i = top
-        if not end[i] or pair_rank[i] != rank:
+    pair_rank = [rank_of(piece[i:i + 2]) for i in range(n - 1)] + [None]
+    buckets: dict[int, list[int]] = {}  # list positions by rank
+    words: dict[int, int] = {}          # bitmap of the ranks in use, in words
+    summary = 0                         # bitmap of the words in use
+    fresh = range(n - 1)
+    while True:
+        for i in fresh:
+            rank = pair_rank[i]
+            if rank is None:
+                continue
+            if rank in buckets:
+                heappush(buckets[rank], i)
+            else:
+                buckets[rank] = [i]
+                word = rank // _WORD_BITS
+                words[word] = words.get(word, 0) | 1 << rank % _WORD_BITS
+                summary |= 1 << word
+        if not summary:
+            break
+        word = (summary & -summary).bit_length() - 1
+        bits = words[word]
+        rank = word * _WORD_BITS + (bits & -bits).bit_length() - 1
+        i = heappop(buckets[rank])
+        if not buckets[rank]:
+            del buckets[rank]
+            words[word] = bits = bits & (bits - 1)
+            if not bits:
+                summary &= summary - 1
+        if pair_rank[i] != rank:
+            fresh = ()  # an earlier merge took or changed this pair
             continue
         j = end[i]
-        end[i], end[j] = end[j], 0
-        if end[i] < n:
-            before[end[i]] = i
-        look(i)
-        if before[i] >= 0:
-            look(before[i])
+        k = end[i] = end[j]
+        pair_rank[j] = None
+        pair_rank[i] = rank_of(piece[i:end[k]]) if k < n else None
+        if k < n:
+            before[k] = i
+        fresh = (i,)
+        if i:
+            h = before[i]
+            pair_rank[h] = rank_of(piece[h:k])
+            fresh = (h, i)
     out, i = [], 0
     while i < n:
         out.append(ranks[piece[i:end[i]]])
@@ -111,59 +99,25 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class Codec:
     """Encodes texts to 32-bit ids and back by a rank file's lines (base64 bytes, rank)."""
 
-    def __init__(self, rank_lines: bytes, pattern: str = SPLIT):
+    def __init__(self, rank_lines: bytes):
         pairs = (line.split() for line in rank_lines.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
-        pattern = pattern.replace(r"[^\s", f"[^{_SPACES}").replace(r"\S", f"[^{_SPACES}]")
-        self.split = regex.compile(pattern.replace(r"\s", f"[{_SPACES}]")).findall
-        self.known: dict[str, bytes] = {}
-
-    def _piece(self, piece: str) -> bytes:
-        ids = np.array(merge(piece.encode(), self.ranks), dtype="<u4").tobytes()
-        if len(piece) <= _CACHE_LENGTH:
-            if len(self.known) >= _CACHE_ENTRIES:
-                self.known.clear()
-            self.known[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> np.ndarray:
-        known = self.known.get
-        return np.frombuffer(b"".join([known(p) or self._piece(p) for p in self.split(text)]), dtype="<u4")
-
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+        self.known = KnownPieces(lambda piece: merge(piece.encode(), self.ranks))
 
+    def encode(self, text: str) -> bytes:
+        """The ids as little-endian 32-bit integers."""
+        return b"".join(map(self.known.__getitem__, split(text)))
 
-@lru_cache(maxsize=2)
-def _codec(name: str) -> Codec:
-    with open(SparkFiles.get(name), "rb") as fh:
-        return Codec(fh.read())
+    def decode(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids))
 
 
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """``doc_id``, ``ids`` (whole text), ``n_tokens``, and SHA-256 of the ids and of the decoded bytes."""
-    docs.sparkSession.sparkContext.addFile(rank_file)
-    name = os.path.basename(rank_file)
-
-    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(name)
-        for batch in batches:
-            ids = [codec.encode(t or "") for t in batch.column("text").to_pylist()]
-            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            flat = np.concatenate(ids).astype(np.int32) if ids else np.zeros(0, np.int32)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
-                pa.array([len(x) for x in ids], pa.int64()),
-                pa.array([hashlib.sha256(x.tobytes()).hexdigest() for x in ids], pa.string()),
-                pa.array([hashlib.sha256(codec.decode(x)).hexdigest() for x in ids], pa.string()),
-            ], names=["doc_id", "ids", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return map_batches(docs.select(docs.doc_id.cast("long").alias("doc_id"), "text"), step,
-                       "doc_id long, ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return encode_table(docs, rank_file, Codec)
 
 
 def encode_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:

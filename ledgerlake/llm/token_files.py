@@ -23,21 +23,29 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.bpe import split
+from ledgerlake.llm.encoding import KnownPieces
 from ledgerlake.llm.tables import map_batches, table
 from ledgerlake.session import run_dir
 
 END_ID = 0
+_END = np.array(END_ID, "<u4").tobytes()
 FORMAT = {"parquet.block.size": str(32 << 20), "parquet.page.size": str(1 << 20),
           "parquet.page.row.count.limit": "1000", "parquet.enable.dictionary": "true", "compression": "zstd"}
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(name: str):
+def _encoder(name: str):
+    """Ids of a text as little-endian 32-bit integers: the library encodes each new pre-token once.
+
+    Byte-level tokenizers never merge across pre-tokens.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
     tokenizer.encode_special_tokens = True
-    return tokenizer
+    known = KnownPieces(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids)
+    return lambda text: b"".join(map(known.__getitem__, split(text)))
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, path: str) -> None:
@@ -46,16 +54,14 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str) -> None:
     name = os.path.basename(tokenizer_file)
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, first, tokenizer = TaskContext.get().partitionId(), 0, _tokenizer(name)
+        part, first, encode = TaskContext.get().partitionId(), 0, _encoder(name)
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids = [np.array([*e.ids, END_ID], dtype=np.int32)
-                   for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            ends = np.cumsum([0, *map(len, ids)])
+            ids = [encode(t or "") + _END for t in batch.column("text").to_pylist()]
+            ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(np.full(len(ids), part, np.int32)), pa.array(ends[:-1] + first),
                 pa.array(np.diff(ends)), pa.ListArray.from_arrays(
-                    pa.array(ends.astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))],
+                    pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), "<i4")))],
                 names=["doc_id", "part", "first", "n_tokens", "ids"])
             first += int(ends[-1])
 

@@ -8,8 +8,10 @@ import os
 import numpy as np
 import tiktoken
 
-from ledgerlake.llm.bpe import SPLIT, Codec, encode_documents
+from ledgerlake.llm.bpe import Codec, encode_documents
 
+# The split pattern published with the rank file.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Made-up texts, some deliberately odd.
 TEXTS = ["", " ", "Hello world's  end\n\n x", "a" * 5000, "ab" * 3000 + "é", "\x1c\x1d a\x85b　c", "日本語テキスト 🙂🙂",
          "it'll 12345 ½²", "\t\t\r\n tail  ", None, "Hello world's  end\n\n x"]
@@ -25,8 +27,8 @@ def test_matches_library(spark):
     library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=codec.ranks, special_tokens={})
     every = "".join(f" {chr(c)}a{chr(c)}" for c in range(0x3100))
     for text in [t or "" for t in TEXTS] + [every]:
-        ids = codec.encode(text)
-        assert ids.tolist() == library.encode_ordinary(text)
+        ids = np.frombuffer(codec.encode(text), "<u4").tolist()
+        assert ids == library.encode_ordinary(text)
         assert codec.decode(ids) == text.encode()
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, ids string")
     rows = {r.doc_id: r for r in encode_documents(df, _path()).collect()}
