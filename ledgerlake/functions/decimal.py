@@ -5,16 +5,17 @@ source value and multiplies without loss, so products are rounded once with
 ``round`` (half away from zero on decimals).
 
 Quotients are the hard part: Spark's decimal division keeps as little as six
-fraction digits when the operands are wide, and rounding that result again to
-two places can go wrong next to a tie. :func:`ratio` therefore rounds with
-integer arithmetic: it takes the truncated integral quotient of
-``num * 10^places`` by ``den`` and adds one unit when twice the exact
-remainder reaches the divisor. The result is the exact half-away-from-zero
-rounding of the true quotient, whatever the operand widths.
+fraction digits when the operands are wide, and rounding that result again can
+go wrong next to a tie. :func:`ratio` therefore divides twice, as on paper: first
+for the whole part, then its exact remainder for the decimal places. Either
+quotient is checked by multiplying back. The result is the exact half-away-from-zero
+rounding of the true quotient, or an error when it does not fit.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,23 +53,31 @@ def whole(c: Column) -> Column:
     return c.cast(T.DecimalType(20, 0))
 
 
+def _whole_quotient(a: Column, b: Column) -> Column:
+    """``floor(a / b)`` of exact decimals, ``b`` above 0."""
+    q = F.floor(a / b)  # one too high where the division rounded up to a whole number
+    return q - F.when(q * b > a, 1).otherwise(0)
+
+
 def ratio(num: Column, den: Column, places: int,
           precision: int = 38, scale_by: int = 1) -> Column:
-    """``round(num * scale_by / den, places)`` exactly; NULL when ``den`` is 0 or NULL.
+    """``round(num * scale_by / den, places)`` exactly; NULL when ``den`` is 0 or either is NULL.
 
-    ``num`` and ``den`` must be decimals (wrap counts in :func:`whole`).
+    ``num`` and ``den`` must be decimals with up to six places (wrap counts in
+    :func:`whole`). A result too large for ``decimal(precision, places)`` fails the
+    job, whatever the session's ANSI setting.
     """
-    d = F.when(den != 0, den)
-    factor = scale_by * 10 ** places
-    top = num * F.lit(factor).cast(T.DecimalType(len(str(factor)), 0))
-    q0 = F.call_function("div", top, d)
-    rem = top - whole(q0) * d
-    negative = (top < 0) != (d < 0)
-    bump = F.when(F.abs(rem) * 2 >= F.abs(d), F.when(negative, F.lit(-1)).otherwise(F.lit(1))) \
-        .otherwise(F.lit(0))
-    q = whole(q0 + bump)
-    scaled = q / F.lit(10 ** places).cast(T.DecimalType(places + 1, 0)) if places else q
-    return scaled.cast(T.DecimalType(precision, places))
+    result = T.DecimalType(precision, places)
+    factor = F.lit(2 * 10 ** places).cast(T.DecimalType(places + 1, 0))
+    a, b = F.abs(num) * F.lit(scale_by).cast(T.DecimalType(len(str(scale_by)), 0)), F.abs(den)
+    units = _whole_quotient(a, b)
+    rest = a - units * b
+    parts = _whole_quotient(rest * factor + b, b * 2).cast(T.DecimalType(places + 1, 0))
+    last_place = F.lit(Decimal(1).scaleb(-places)).cast(T.DecimalType(places + 1, places))
+    total = (units.cast(T.DecimalType(precision - places, 0)) + parts * last_place).cast(result)
+    signed = F.when((num < 0) != (den < 0), -total).otherwise(total)
+    too_large = F.raise_error(F.lit(f"a quotient does not fit {result.simpleString()}")).cast(result)
+    return F.when(num.isNotNull() & (den != 0), F.coalesce(signed, too_large)).cast(result)
 
 
 def decimal_mean(total: Column, count: Column, places: int,

@@ -297,6 +297,31 @@ def resolve_chunks(ev: DataFrame, stats: DataFrame, partitions: int | None):
     return chunks, scan
 
 
+def _in_chunks(events: DataFrame, stats: DataFrame) -> DataFrame:
+    """The events with the time ``chunk`` of their key."""
+    span = (F.col("t1") - F.col("t0") + 1).cast(_DEC)
+    chunk = F.floor((F.col("ts") - F.col("t0")).cast(_DEC) * F.col("n_chunks") / span).cast("long")
+    # One row per hot key (at most trades / hot_rows rows): broadcast, so the
+    # hot trades are tagged with their chunk without shuffling on the key.
+    return _join(events, F.broadcast(stats.select(*KEYS, "t0", "t1", "n_chunks")), "inner") \
+        .withColumn("chunk", chunk).drop("t0", "t1", "n_chunks")
+
+
+def with_opening_states(events: DataFrame, hot_rows: int, partitions: int | None) -> DataFrame:
+    """The events of hot keys with their ``chunk`` and the holding just before it.
+
+    ``s_in`` and ``c_in`` are its shares and cost in units, ``have_in`` says whether there was one.
+    """
+    stats = key_stats(events, None, hot_rows)
+    tagged = _in_chunks(events, stats)
+    chunks, scan = resolve_chunks(tagged, stats, partitions)
+    before = Window.partitionBy(*KEYS).orderBy("chunk")
+    costs = chunks.select(*KEYS, "chunk", F.lag("lo_end").over(before).alias("c_in"))
+    opening = _join(scan.select(*KEYS, "chunk", "s_in", "have_in"), costs, "inner", ["chunk"])
+    # One row per chunk, so at most two for each hot_rows trades.
+    return _join(tagged, F.broadcast(opening), "inner", ["chunk"])
+
+
 def fold_hot_keys(events: DataFrame, opening: DataFrame | None, hot_rows: int,
                   partitions: int | None) -> DataFrame:
     """Fold the trade events of hot keys; returns one state row per key.
@@ -305,14 +330,7 @@ def fold_hot_keys(events: DataFrame, opening: DataFrame | None, hot_rows: int,
     before a key's mark.
     """
     stats = key_stats(events, opening, hot_rows)
-    span = (F.col("t1") - F.col("t0") + 1).cast(_DEC)
-    chunk = F.floor((F.col("ts") - F.col("t0")).cast(_DEC) * F.col("n_chunks") / span).cast("long")
-    # One row per hot key (at most trades / hot_rows rows): broadcast, so the
-    # hot trades are tagged with their chunk without shuffling on the key.
-    ev = _join(events, F.broadcast(stats.select(*KEYS, "t0", "t1", "n_chunks")), "inner") \
-        .withColumn("chunk", chunk).drop("t0", "t1", "n_chunks")
-
-    chunks, scan = resolve_chunks(ev, stats, partitions)
+    chunks, scan = resolve_chunks(_in_chunks(events, stats), stats, partitions)
     last = Window.partitionBy(*KEYS)
     resolved = chunks.select(
         *KEYS, F.max_by("lo_end", "chunk").over(last).alias("final_cost")).distinct()

@@ -8,7 +8,9 @@ a row only depends on how many rows have a strictly better score, so we:
 2. rank that small table of distinct scores with a running sum;
 3. join the rank back on the score, null-safely.
 
-Only step 2 runs in one task, and it holds one row per distinct score. The
+Only step 2 runs in one task, and it holds one row per distinct score. The rows
+are stored before step 1, so they are computed once although they are read twice;
+adaptive execution splits the join of a very common score over several tasks. The
 result equals ``rank()`` including ties and NULL scores (which rank last, after
 every non-null score, as ``desc_nulls_last`` orders them).
 """
@@ -18,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.session import checkpoint_root
+
 
 def global_rank(df: DataFrame, score: str, rank_col: str, descending: bool = True,
                 broadcast_ranks: bool = False) -> DataFrame:
@@ -27,6 +31,8 @@ def global_rank(df: DataFrame, score: str, rank_col: str, descending: bool = Tru
     back; pass it only when that table has a proven small bound, which also
     keeps a very common score from landing in one join partition.
     """
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
     counts = df.groupBy(score).agg(F.count(F.lit(1)).alias("__n"))
     order = F.col(score).desc_nulls_last() if descending else F.col(score).asc_nulls_last()
     w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -104,11 +104,8 @@ def _side(side: str) -> Column:
     return F.col("trade_type") == side
 
 
-def trading_activity(trades: DataFrame, accounts: DataFrame, ordered: bool = False) -> DataFrame:
-    """Buy and sell statistics per (account, ticker) with rank and share of trades.
-
-    ``ordered`` sorts by account, then most trades first.
-    """
+def activity_by_ticker(trades: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Buy and sell statistics per (account, ticker) with the share of the account's trades."""
     value = money(F.col("quantity") * F.col("price"))
     buy, sell = _side("BUY"), _side("SELL")
     per_key = trades.withColumn("__value", value).groupBy("account_id", "ticker").agg(
@@ -128,7 +125,7 @@ def trading_activity(trades: DataFrame, accounts: DataFrame, ordered: bool = Fal
     )
     owned = per_key.join(accounts.select("account_id", "owner_name"), "account_id", "inner")
     account_total = F.sum("total_trades").over(Window.partitionBy("account_id"))
-    shaped = owned.select(
+    return owned.withColumn("__account_trades", account_total).select(
         "account_id", "owner_name", "ticker",
         F.col("total_trades").cast("long").alias("total_trades"),
         F.col("total_buys").cast("long").alias("total_buys"),
@@ -140,12 +137,19 @@ def trading_activity(trades: DataFrame, accounts: DataFrame, ordered: bool = Fal
         F.coalesce(F.col("__spent"), F.lit(0)).cast(S.MONEY).alias("total_spent"),
         F.coalesce(F.col("__received"), F.lit(0)).cast(S.MONEY).alias("total_received"),
         "first_trade_at", "last_trade_at",
-        ratio(whole(F.col("total_trades")), whole(account_total), 1, scale_by=100)
+        ratio(whole(F.col("total_trades")), whole(F.col("__account_trades")), 1, scale_by=100)
         .alias("pct_of_account_trades"),
     )
+
+
+def trading_activity(trades: DataFrame, accounts: DataFrame, ordered: bool = False) -> DataFrame:
+    """:func:`activity_by_ticker` with each row's global rank by trades.
+
+    ``ordered`` sorts by account, then most trades first.
+    """
     # d distinct trade counts need at least 1 + 2 + ... + d trades, so the table
     # of distinct counts has at most sqrt(2 * trades) rows: safe to broadcast.
-    ranked = global_rank(shaped, "total_trades", "activity_rank",
+    ranked = global_rank(activity_by_ticker(trades, accounts), "total_trades", "activity_rank",
                          broadcast_ranks=True).select(*ACTIVITY_COLUMNS)
     return in_report_order(ranked, "trading_activity") if ordered else ranked
 
@@ -195,18 +199,18 @@ def price_analytics(prices: DataFrame, chronological: bool = False, window: int
     bars = daily_bars(prices, chronological)
     by_day = Window.partitionBy("ticker").orderBy("price_date")
     frame = by_day.rowsBetween(-(window - 1), Window.currentRow)
-    close_sum = F.sum("day_close").over(frame)
-    close_n = F.count("day_close").over(frame)
-    vol_sum = F.sum("day_volume").over(frame)
-    vol_n = F.count("day_volume").over(frame)
-    prev = F.lag("day_close", 1).over(by_day)
+    close_sum, close_n, volume_sum, volume_n = map(F.col, ("__closes", "__n_closes", "__volumes", "__n_volumes"))
     with_frames = bars.select(
         "*",
+        F.sum("day_close").over(frame).alias("__closes"), F.count("day_close").over(frame).alias("__n_closes"),
+        F.sum("day_volume").over(frame).alias("__volumes"), F.count("day_volume").over(frame).alias("__n_volumes"),
+        F.lag("day_close", 1).over(by_day).alias("prev_day_close"),
+    ).select(
+        *bars.columns, "prev_day_close",
         decimal_mean(close_sum, close_n, 4, 18).alias("close_7day_avg"),
-        ratio(whole(vol_sum), whole(vol_n), 0).alias("volume_7day_avg"),
+        ratio(whole(volume_sum), whole(volume_n), 0).alias("volume_7day_avg"),
         F.when(F.col("day_close") * whole(close_n) > close_sum, "ABOVE_AVG").otherwise("BELOW_AVG")
         .alias("vs_7day_avg"),
-        prev.alias("prev_day_close"),
     )
     ranked = rank_within(with_frames, ["price_date"], "day_volume", "volume_rank_today")
     out = ranked.select(
@@ -230,6 +234,7 @@ def price_analytics(prices: DataFrame, chronological: bool = False, window: int
 
 def _activity_rollup(activity: DataFrame) -> DataFrame:
     return activity.groupBy("account_id").agg(
+        F.max("owner_name").alias("owner_name"),
         F.count(F.lit(1)).alias("tickers_traded"),
         F.sum("total_trades").alias("lifetime_trades"),
         F.sum("total_buys").alias("lifetime_buys"),
@@ -243,9 +248,7 @@ def _activity_rollup(activity: DataFrame) -> DataFrame:
 
 def account_lifetime_activity(activity: DataFrame) -> DataFrame:
     """Lifetime trading totals per account that traded (open positions or not)."""
-    owners = activity.groupBy("account_id").agg(F.max("owner_name").alias("owner_name"))
-    roll = _activity_rollup(activity).join(owners, "account_id")
-    return roll.select(
+    return _activity_rollup(activity).select(
         "account_id", "owner_name",
         F.col("tickers_traded").cast("long"),
         F.col("lifetime_trades").cast("long"),
@@ -275,7 +278,7 @@ def account_performance(portfolio: DataFrame, activity: DataFrame,
         F.count_if(F.col("position_status") == "PROFIT").alias("profitable_positions"),
         F.count_if(F.col("position_status") == "LOSS").alias("losing_positions"),
     )
-    life = _activity_rollup(activity)
+    life = _activity_rollup(activity).drop("owner_name")
     joined = held.join(life, "account_id", "left")
     ret = ratio(F.col("total_unrealized_pnl").cast(S.MONEY),
                 F.col("total_invested").cast(S.MONEY), 2, scale_by=100)
@@ -396,7 +399,7 @@ def account_performance_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the gold account performance table and return it as stored."""
     trades, positions, accounts, prices = _silver(spark, source_dir)
     return materialize(spark, account_performance(portfolio_summary(positions, accounts, prices),
-                                                  trading_activity(trades, accounts)),
+                                                  activity_by_ticker(trades, accounts)),
                        "gold_account_performance")
 
 
@@ -413,4 +416,4 @@ def ticker_daily_flow_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def account_lifetime_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     trades, _, accounts, _ = _silver(spark, source_dir)
-    return account_lifetime_activity(trading_activity(trades, accounts))
+    return account_lifetime_activity(activity_by_ticker(trades, accounts))

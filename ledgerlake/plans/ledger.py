@@ -167,7 +167,8 @@ EQUITY = T.StructType([
 # -- jobs: (spark, source_dir) -> DataFrame ---------------------------------
 
 def _trades(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SV.silver_trades(read_bronze_table(spark, source_dir, "trades"))
+    """Cleaned trades as stored: the replay reads them twice, first to look for busy keys."""
+    return SV.silver_trades_job(spark, source_dir)
 
 
 def position_ledger_job(spark: SparkSession, source_dir: str) -> DataFrame:
