@@ -100,6 +100,7 @@ def test_a_busy_ticker_uses_several_tasks(spark):
     try:
         joined = asof_join(rows, quotes, "k", "at", "seen", ["id"])
         assert joined.where("match.id <> id").count() == 0
-        assert joined.groupBy(F.spark_partition_id(), "match.seen").count().groupBy("SPARK_PARTITION_ID()").count().count() > 4
+        tasks = {r.p for r in joined.select("match", F.spark_partition_id().alias("p")).collect() if r.match}
+        assert len(tasks) > 4
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
