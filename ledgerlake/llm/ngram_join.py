@@ -15,8 +15,8 @@ between sets save most of the work:
   of each component with each other, in blocks, so that a text is sent once for
   each block and not once for each pair.
 
-The order of n-grams affects speed alone: the most frequent ones are found by
-counting all texts, and as many are remembered as ``FREQUENT`` says.
+The order of n-grams affects speed alone. It follows their frequency among all
+different sets, which is counted for groups of n-grams in a table of fixed size.
 
 Null texts and texts without words have an empty set and no links. Fewer words
 than ``n`` form one n-gram. Repeated rows, also with one ``doc_id``, are linked.
@@ -39,8 +39,9 @@ from ledgerlake.llm.words import Words, _range_hash, mix, word_groups
 
 N = 5
 PERCENT = 75
-#: Frequent n-grams that every task knows; eight bytes each.
-FREQUENT = 500_000
+#: Counters for the frequency of n-grams, which share them by their hash; every task knows one byte of each.
+SLOTS = 1 << 24
+_PART = 1 << 16
 #: A component is compared in blocks of about this many n-grams and sets.
 BLOCK_GRAMS, BLOCK_SETS = 1 << 20, 512
 
@@ -109,51 +110,67 @@ def _texts(docs: DataFrame, n: int) -> DataFrame:
     return map_batches(docs.select("text"), step, "node long, packed binary").dropDuplicates(["node"])
 
 
-def _frequent(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """N-grams found often, ascending, and their rank by frequency.
+def _frequencies(texts: DataFrame, n: int) -> np.ndarray:
+    """A level from 0 to 255 for each slot: how often the corpus has n-grams of that slot, eight steps a doubling.
 
-    A task reports what it meets three times or more among about 2**22 n-grams.
+    Every task counts into a table of ``SLOTS`` counters; the tables are added up part by part.
     """
-    def step(batches):
-        def report(seen):
-            grams, counts = np.unique(np.concatenate(seen), return_counts=True)
-            often = counts > 2
-            return pa.RecordBatch.from_arrays([_signed([grams[often]]), pa.array(counts[often])],
-                                              names=["gram", "n"])
-        seen, held = [], 0
+    def count(batches):
+        def add():
+            slots, times = np.unique(np.concatenate(seen) % SLOTS, return_counts=True)
+            counts[slots] += times.astype(np.uint32)
+        counts, seen, held = np.zeros(SLOTS, np.uint32), [], 0
         for batch in batches:
             for grams in _each_set(_unpack(batch.column("packed")), n):
                 seen.append(grams)
                 held += len(grams)
             if held > 1 << 22:
-                yield report(seen)
+                add()
                 seen, held = [], 0
         if seen:
-            yield report(seen)
-    top = (map_batches(texts, step, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "gram").limit(FREQUENT).toArrow())
-    grams = top.column("gram").to_numpy().view(np.uint64)
-    order = np.argsort(grams)
-    return grams[order], top.column("n").to_numpy()[order]
+            add()
+        pack = zstandard.ZstdCompressor().compress
+        for part, own in enumerate(np.split(counts, SLOTS // _PART)):
+            if own.any():
+                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([pack(own)], pa.binary())],
+                                                 names=["part", "counts"])
+
+    def total(batches):
+        def report():
+            levels = np.minimum(np.round(8 * np.log2(1 + counts)), 255).astype(np.uint8)
+            return pa.RecordBatch.from_arrays([pa.array([now], pa.int32()), pa.array([levels.tobytes()], pa.binary())],
+                                              names=["part", "levels"])
+        now, counts, unpack = None, None, zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for part, packed in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
+                if part != now:
+                    if now is not None:
+                        yield report()
+                    now, counts = part, np.zeros(_PART)
+                counts += np.frombuffer(unpack(packed), np.uint32)
+        if now is not None:
+            yield report()
+
+    parts = map_batches(texts, count, "part int, counts binary").repartition("part").sortWithinPartitions("part")
+    levels = np.zeros(SLOTS, np.uint8)
+    for row in map_batches(parts, total, "part int, levels binary").toArrow().to_pylist():  # SLOTS bytes in all
+        levels[row["part"] * _PART:(row["part"] + 1) * _PART] = np.frombuffer(row["levels"], np.uint8)
+    return levels
 
 
 def _prefixes(texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The index: ``gram``, ``node``, ``size``, and how many n-grams follow it in the set's order."""
-    known = texts.sparkSession.sparkContext.broadcast(_frequent(texts, n))
+    levels = texts.sparkSession.sparkContext.broadcast(_frequencies(texts, n))
 
     def step(batches):
-        grams, counts = known.value
+        level = levels.value
         for batch in batches:
             out, sizes, rests, nodes = [], [], [], []
             for s in _each_set(_unpack(batch.column("packed")), n):
                 if not len(s):
                     continue
                 keep = len(s) - (-(-percent * len(s) // 100)) + 1
-                rank = np.zeros(len(s), dtype=np.int64)
-                if len(grams):
-                    at = np.minimum(np.searchsorted(grams, s), len(grams) - 1)
-                    rank = np.where(grams[at] == s, counts[at], 0)
-                out.append(s[np.argsort(rank, kind="stable")[:keep]])
+                out.append(s[np.argsort(level[s % SLOTS], kind="stable")[:keep]])
                 sizes.append(np.full(keep, len(s)))
                 rests.append(len(s) - 1 - np.arange(keep))
                 nodes.append(np.full(keep, _node(s)))

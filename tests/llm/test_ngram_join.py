@@ -88,3 +88,13 @@ def test_only_blocks_in_reach_meet(spark, monkeypatch):
     index = spark.createDataFrame(rows, "gram long, node long, size int, rest int, component long")
     assert [tuple(r) for r in ngram_join._across(index, 75).collect()] == [(1, 2)]
     assert met[0].count() == 1
+
+
+def test_the_order_does_not_depend_on_the_number_of_tasks(spark):
+    rng = random.Random(7)  # made-up words, one passage in every text
+    passage = " ".join(f"p{i}" for i in range(9))
+    texts = [f"{passage} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(200)]
+    packed = ngram_join._texts(spark.createDataFrame([(t,) for t in texts], "text string"), 5)
+    one, many = (ngram_join._frequencies(packed.repartition(k), 5) for k in (1, 7))
+    assert (one == many).all()
+    assert sorted(one)[-5:] == [round(8 * 7.651)] * 5  # the passage's five n-grams, 200 times each
