@@ -3,7 +3,7 @@
 * :func:`position_ledger` replays every cleaned trade (the batch form of the
   live position keeper).
 * :func:`position_ledger_by_period` folds one calendar month at a time onto
-  the stored opening holdings and upserts only the keys traded that month.
+  the stored holdings of earlier months and stores the keys traded that month.
 * :func:`ledger_portfolio_summary` values replayed holdings at market.
 * :func:`position_reconciliation` compares captured positions with replayed
   ones, key by key.
@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,9 +27,10 @@ from ledgerlake.operators.ledger import (
     eligible_trades,
     replay_holdings,
 )
-from ledgerlake.operators.upsert import read_keyed, table_exists, upsert
+from ledgerlake.operators.upsert import table_exists
 from ledgerlake.plans import gold
 from ledgerlake.plans import silver as SV
+from ledgerlake.plans.tables import stored_copy
 from ledgerlake.session import run_dir
 from ledgerlake.sources.bronze import read_bronze_table
 
@@ -36,6 +38,11 @@ log = logging.getLogger(__name__)
 
 HOLDING_COLUMNS = ["account_id", "ticker", "shares_held", "avg_buy_price", "last_updated"]
 HOLDING_KEYS = ["account_id", "ticker"]
+HOLDINGS_BY_PERIOD = T.StructType([
+    T.StructField("account_id", S.LONG), T.StructField("ticker", S.STR), T.StructField("shares_held", S.PRICE),
+    T.StructField("avg_buy_price", S.PRICE), T.StructField("last_updated", T.TimestampType()),
+    T.StructField("period", S.STR),
+])
 
 
 def position_ledger(trades: DataFrame) -> DataFrame:
@@ -43,39 +50,42 @@ def position_ledger(trades: DataFrame) -> DataFrame:
     return replay_holdings(trades).select(*HOLDING_COLUMNS)
 
 
+def _latest_holdings(stored: DataFrame) -> DataFrame:
+    """Each key's holding after the last stored period in which it traded."""
+    state = F.struct("shares_held", "avg_buy_price", "last_updated")
+    return stored.groupBy(*HOLDING_KEYS).agg(F.max_by(state, "period").alias("s")).select(*HOLDING_KEYS, "s.*")
+
+
 def position_ledger_by_period(spark: SparkSession, trades: DataFrame, holdings_path: str,
-                              buckets: int = 16) -> DataFrame:
-    """Fold trades month by month (UTC) onto the stored holdings at ``holdings_path``.
-
-    The eligible trades are first written once, partitioned by month, so each
-    period reads only its own partition. For each month, in order: the opening holdings of the keys traded that
-    month are read from the stored table, the month's trades are folded onto
-    them, and those keys are upserted. Keys not traded in a month are neither
-    read nor rewritten. Re-running a month from its opening holdings gives the
-    same holdings. Returns the stored holdings after the last month.
+                              periods: Sequence[str] | None = None) -> DataFrame:
+    """Fold trades month by month (UTC) and store the holdings after each month at ``holdings_path``.
+
+    A month's folder holds the keys traded in it. Its trades are folded onto each
+    key's latest earlier holding, and its folder is replaced as a whole. Running a
+    month again, or all of them, or going on after a run that stopped halfway
+    therefore gives the same holdings. ``periods`` (``yyyy-MM``) limits the run to
+    some months; those after a month whose trades changed must run again too.
+    Returns the holdings after the last stored month.
     """
-    staged = f"{holdings_path}__trades_by_month"
-    (eligible_trades(trades).withColumn("__month", F.date_format("traded_at", "yyyy-MM"))
-     .write.mode("overwrite").partitionBy("__month").parquet(staged))
-    by_month = spark.read.parquet(staged)
-    months = [r[0] for r in by_month.select("__month").distinct().orderBy("__month").collect()]
+    by_month = stored_copy(spark, eligible_trades(trades).withColumn("period", F.date_format("traded_at", "yyyy-MM")),
+                           "trades_by_month", partition_by="period")
+    months = [r[0] for r in by_month.select("period").distinct().orderBy("period").collect()]
     # Look for hot keys once for all periods rather than once per period.
-    hot = (by_month.groupBy("__month", *HOLDING_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    hot = (by_month.groupBy("period", *HOLDING_KEYS).agg(F.count(F.lit(1)).alias("n"))
            .filter(F.col("n") > HOT_KEY_ROWS))
     hot_rows = HOT_KEY_ROWS if not hot.isEmpty() else None
-    for month in months:
-        period = by_month.filter(F.col("__month") == month).drop("__month")
-        opening = None
-        if table_exists(spark, holdings_path):
-            stored = read_keyed(spark, holdings_path)
-            keys = period.select(*HOLDING_KEYS).distinct()
-            opening = stored.join(keys, [stored[k].eqNullSafe(keys[k]) for k in HOLDING_KEYS],
-                                  "left_semi")
-        folded = replay_holdings(period, opening, hot_rows=hot_rows).select(*HOLDING_COLUMNS)
-        upsert(spark, holdings_path, folded, HOLDING_KEYS, [], buckets,
-               prefer_stored_on_tie=False)
-        log.info("holdings upserted for period %s", month)
-    return read_keyed(spark, holdings_path).select(*HOLDING_COLUMNS)
+    if not table_exists(spark, holdings_path):
+        spark.createDataFrame([], HOLDINGS_BY_PERIOD).write.partitionBy("period").parquet(holdings_path)
+    for month in months if periods is None else sorted(set(months) & set(periods)):
+        traded = by_month.filter(F.col("period") == month)
+        stored = spark.read.schema(HOLDINGS_BY_PERIOD).parquet(holdings_path).filter(F.col("period") < month)
+        keys = traded.select(*HOLDING_KEYS).distinct()
+        opening = _latest_holdings(stored.join(keys, [stored[k].eqNullSafe(keys[k]) for k in HOLDING_KEYS], "left_semi"))
+        folded = replay_holdings(traded.drop("period"), opening, hot_rows=hot_rows)
+        (folded.withColumn("period", F.lit(month)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(holdings_path))
+        log.info("holdings stored for period %s", month)
+    return _latest_holdings(spark.read.schema(HOLDINGS_BY_PERIOD).parquet(holdings_path)).select(*HOLDING_COLUMNS)
 
 
 def ledger_portfolio_summary(holdings: DataFrame, accounts: DataFrame,
@@ -168,7 +178,7 @@ EQUITY = T.StructType([
 
 def _trades(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned trades as stored: the replay reads them twice, first to look for busy keys."""
-    return SV.silver_trades_job(spark, source_dir)
+    return stored_copy(spark, SV.silver_trades(read_bronze_table(spark, source_dir, "trades")), "silver_trades")
 
 
 def position_ledger_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Warehouse runs: the hourly full refresh and the daily run.
 
-The refresh writes the four silver tables (full overwrite, side by side),
-reads them back, builds the four gold tables from the silver tables *as
-written*, writes those, and then runs the thirty column checks over the
-stored tables. Writing each
-layer cuts the lineage: gold never recomputes the silver deduplication, and a
-lost executor only repeats the current table's stage.
+The refresh writes the four silver tables side by side, reads them back, builds
+the four gold tables from the silver tables *as written* and writes those. All
+eight then replace the tables of the last refresh together, and the thirty
+column checks run over them. Writing each layer cuts the lineage: gold never
+recomputes the silver deduplication, and a lost executor only repeats the current
+table's stage. A refresh that fails before all are written changes nothing.
 
 A failing check fails the run (:class:`ChecksFailed`) after every table has
 been written, so the tables stay available for inspection.
@@ -25,7 +25,8 @@ from pyspark.sql import types as T
 from ledgerlake import schemas as S
 from ledgerlake.plans import gold, quality
 from ledgerlake.plans import silver as SV
-from ledgerlake.session import run_dir
+from ledgerlake.plans.tables import replacing
+from ledgerlake.session import warehouse_root
 from ledgerlake.sources.bronze import BRONZE_TABLES, Bronze, read_bronze
 
 log = logging.getLogger(__name__)
@@ -55,47 +56,44 @@ class RefreshResult:
 
 
 def _write(df: DataFrame, path: str) -> int:
-    """Replace the table at ``path``; returns its row count, observed during the write."""
+    """Write the table; returns its row count, observed during the write."""
     seen = Observation(f"rows:{path}")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
     return int(seen.get["rows"])
 
 
 def build_warehouse(spark: SparkSession, bronze: Bronze, warehouse_dir: str):
-    """Write silver, then gold from the written silver.
+    """Replace the eight tables below ``warehouse_dir``: silver, then gold from the written silver.
 
     Returns the stored tables (read back) and their row counts, which are
     observed while writing, so no table is read again just to count it.
     """
-    root = warehouse_dir.rstrip("/")
     silver = {
         "silver_trades": SV.silver_trades(bronze.trades),
         "silver_positions": SV.silver_positions(bronze.positions),
         "silver_accounts": SV.silver_accounts(bronze.accounts),
         "silver_market_prices": SV.silver_market_prices(bronze.market_prices),
     }
-    stored: dict[str, DataFrame] = {}
     counts: dict[str, int] = {}
 
-    def persist_all(frames: dict[str, DataFrame]) -> None:
+    def persist_all(frames: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
         # Tables of one layer are independent: their write jobs run side by side.
         with ThreadPoolExecutor(max_workers=len(frames)) as pool:
             done = {n: pool.submit(_write, df, f"{root}/{n}") for n, df in frames.items()}
-            for name, job in done.items():
-                counts[name] = job.result()
-                stored[name] = spark.read.parquet(f"{root}/{name}")
-
-    persist_all(silver)
-    persist_all({
-        "gold_portfolio_summary": gold.portfolio_summary(
-            stored["silver_positions"], stored["silver_accounts"], stored["silver_market_prices"]),
-        "gold_trading_activity": gold.trading_activity(
-            stored["silver_trades"], stored["silver_accounts"]),
-        "gold_price_analytics": gold.price_analytics(stored["silver_market_prices"]),
-    })
-    persist_all({"gold_account_performance": gold.account_performance(
-        stored["gold_portfolio_summary"], stored["gold_trading_activity"])})
-    return stored, counts
+            counts.update({n: job.result() for n, job in done.items()})
+        return {n: spark.read.parquet(f"{root}/{n}") for n in frames}
+
+    with replacing(spark, warehouse_dir) as root:
+        new = persist_all(silver, root)
+        new |= persist_all({
+            "gold_portfolio_summary": gold.portfolio_summary(
+                new["silver_positions"], new["silver_accounts"], new["silver_market_prices"]),
+            "gold_trading_activity": gold.trading_activity(new["silver_trades"], new["silver_accounts"]),
+            "gold_price_analytics": gold.price_analytics(new["silver_market_prices"]),
+        }, root)
+        persist_all({"gold_account_performance": gold.account_performance(
+            new["gold_portfolio_summary"], new["gold_trading_activity"])}, root)
+    return {n: spark.read.parquet(f"{warehouse_dir.rstrip('/')}/{n}") for n in WAREHOUSE_TABLES}, counts
 
 
 COUNTS = T.StructType([T.StructField("table_name", S.STR), T.StructField("row_count", S.LONG)])
@@ -137,18 +135,18 @@ def daily_run(spark: SparkSession, bronze: Bronze, warehouse_dir: str, as_of: da
 # -- jobs: (spark, source_dir) -> DataFrame ---------------------------------
 
 def warehouse_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh into a new warehouse folder; failed checks are logged, counts returned."""
+    """Replace the warehouse; failed checks are logged, counts returned."""
     result = refresh_warehouse(spark, read_bronze(spark, source_dir),
-                               run_dir(spark, "warehouse"), fail_on_check=False)
+                               f"{warehouse_root(spark)}/current", fail_on_check=False)
     return result.counts
 
 
 def daily_full_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return daily_run(spark, read_bronze(spark, source_dir), run_dir(spark, "warehouse"),
+    return daily_run(spark, read_bronze(spark, source_dir), f"{warehouse_root(spark)}/current",
                      quality.GATE_AS_OF, fail_on_check=False)
 
 
 def column_check_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     result = refresh_warehouse(spark, read_bronze(spark, source_dir),
-                               run_dir(spark, "warehouse"), fail_on_check=False)
+                               f"{warehouse_root(spark)}/current", fail_on_check=False)
     return result.checks

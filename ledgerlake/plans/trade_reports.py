@@ -13,6 +13,7 @@ from ledgerlake.operators.asof import asof_join
 from ledgerlake.operators.ledger import HOT_KEY_ROWS
 from ledgerlake.operators.trade_replay import covered_sales, holding_periods
 from ledgerlake.plans import silver as SV
+from ledgerlake.plans.tables import stored_copy
 from ledgerlake.sources.bronze import read_bronze_table
 
 
@@ -64,14 +65,19 @@ def position_turnover(trades: DataFrame, hot_rows: int | None = HOT_KEY_ROWS) ->
 
 # -- jobs: (spark, source_dir) -> DataFrame ---------------------------------
 
+def _trades(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned trades as stored: every report reads them twice."""
+    return stored_copy(spark, SV.silver_trades(read_bronze_table(spark, source_dir, "trades")), "silver_trades")
+
+
 def trade_slippage_job(spark: SparkSession, source_dir: str) -> DataFrame:
     prices = SV.silver_market_prices(read_bronze_table(spark, source_dir, "market_prices"))
-    return trade_slippage(SV.silver_trades_job(spark, source_dir), prices)
+    return trade_slippage(_trades(spark, source_dir), prices)
 
 
 def realized_gains_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return realized_gains(SV.silver_trades_job(spark, source_dir))
+    return realized_gains(_trades(spark, source_dir))
 
 
 def position_turnover_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return position_turnover(SV.silver_trades_job(spark, source_dir))
+    return position_turnover(_trades(spark, source_dir))

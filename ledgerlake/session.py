@@ -69,6 +69,12 @@ def lasting_dir(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/{job}" if root else run_dir(spark, job)
 
 
+def warehouse_root(spark: SparkSession) -> str:
+    """The folder of the tables that every run replaces: below ``spark.ledgerlake.dir``, else the checkpoint root."""
+    root = spark.conf.get("spark.ledgerlake.dir", None) or f"{checkpoint_root(spark).rstrip('/')}/ledgerlake"
+    return f"{root.rstrip('/')}/warehouse"
+
+
 _SHIPPED: set[int] = set()
 
 

@@ -186,18 +186,20 @@ class IngestLayout:
 
 
 def append_new(rows: DataFrame, path: str, schema: T.StructType, position: list[str],
-               partition_by: list[str]) -> None:
-    """Append the rows whose broker position the table at ``path`` does not hold yet.
+               partition_by: list[str], elsewhere: DataFrame | None = None) -> None:
+    """Append the rows whose broker position neither the table at ``path`` nor ``elsewhere`` holds yet.
 
-    Of the table only positions are read, from the lowest offset of ``rows`` on.
+    Of both only positions are read, from the lowest offset of ``rows`` on.
     """
     rows = rows.persist()
     try:
         lowest = rows.agg(F.min(position[-1])).first()[0]
         if lowest is None:
             return
-        held = (rows.sparkSession.read.schema(schema).parquet(path)
-                .filter(F.col(position[-1]) >= lowest).select(*position))
+        held = rows.sparkSession.read.schema(schema).parquet(path).select(*position)
+        if elsewhere is not None:
+            held = held.unionByName(elsewhere.select(*position))
+        held = held.filter(F.col(position[-1]) >= lowest)
         new = rows.join(held, position, "left_anti").select(*rows.columns)
         if "ticker_partition" in partition_by:
             # A few writers per ticker: neither a file per task and ticker nor one task for a busy ticker.
@@ -208,25 +210,31 @@ def append_new(rows: DataFrame, path: str, schema: T.StructType, position: list[
 
 
 def _start(source: DataFrame, name: str, rows_of, path: str, schema: T.StructType, position: list[str],
-           partition_by: list[str], checkpoint: str, trigger: Mapping | None) -> StreamingQuery:
+           partition_by: list[str], checkpoint: str, trigger: Mapping | None,
+           elsewhere: DataFrame | None = None) -> StreamingQuery:
     spark = source.sparkSession
     if not table_exists(spark, path):
         spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(path)
 
     def each_batch(batch: DataFrame, _: int) -> None:
-        append_new(rows_of(dedupe_messages(batch)), path, schema, position, partition_by)
+        append_new(rows_of(dedupe_messages(batch)), path, schema, position, partition_by, elsewhere)
 
     return (source.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
             .queryName(name).trigger(**(trigger or {"processingTime": "30 seconds"})).start())
 
 
 def start_table_stream(source: DataFrame, table: str, layout: IngestLayout,
-                       trigger: Mapping | None = None) -> StreamingQuery:
-    """Start the ingest query of one bronze table (its own checkpoint)."""
+                       trigger: Mapping | None = None, ingested_at: Column | None = None,
+                       elsewhere: DataFrame | None = None) -> StreamingQuery:
+    """Start the ingest query of one bronze table (its own checkpoint).
+
+    ``ingested_at`` stamps all rows with one time, ``elsewhere`` holds bronze rows
+    of the same topic that are stored already and not to be stored again.
+    """
     return _start(source.filter(F.col("topic") == S.TOPIC_TABLES[table][0]), f"ingest_{table}",
-                  lambda batch: _with_folders(bronze_rows(batch, table), table), layout.table(table),
+                  lambda batch: _with_folders(bronze_rows(batch, table, ingested_at), table), layout.table(table),
                   _stored_schema(table), ["_kafka_partition", "_kafka_offset"], STORAGE_PARTITIONS[table],
-                  layout.checkpoint(table), trigger)
+                  layout.checkpoint(table), trigger, elsewhere)
 
 
 def start_rejects_stream(source: DataFrame, layout: IngestLayout,
@@ -250,13 +258,15 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
 def run_ingest(spark: SparkSession, make_source, layout: IngestLayout,
                tables=INGEST_TABLES, with_rejects: bool = True,
-               trigger: Mapping | None = None, shuffle_partitions: int | None = None) -> None:
+               trigger: Mapping | None = None, shuffle_partitions: int | None = None,
+               ingested_at: Column | None = None, elsewhere: Mapping[str, DataFrame] | None = None) -> None:
     """Run the table streams (and the rejects stream) side by side until they stop.
 
     ``make_source()`` returns a fresh broker stream per query. With the default
     trigger the queries flush every 30 seconds and run until stopped; with
     ``{"availableNow": True}`` they drain what is available and stop. A query
-    that fails stops the others and raises.
+    that fails stops the others and raises. For ``ingested_at`` and ``elsewhere``
+    (by table) see :func:`start_table_stream`.
     """
     before = spark.conf.get("spark.sql.shuffle.partitions")
     if shuffle_partitions:
@@ -264,7 +274,8 @@ def run_ingest(spark: SparkSession, make_source, layout: IngestLayout,
     queries: list[StreamingQuery] = []
     try:
         for table in tables:
-            queries.append(start_table_stream(make_source(), table, layout, trigger))
+            queries.append(start_table_stream(make_source(), table, layout, trigger, ingested_at,
+                                              (elsewhere or {}).get(table)))
         if with_rejects:
             queries.append(start_rejects_stream(make_source(), layout, trigger))
     except Exception:

@@ -6,6 +6,8 @@ import random
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
+
 from ledgerlake.operators.ledger import fold_state, replay_holdings
 from ledgerlake.schemas import PRICE
 from pyspark.sql import types as T
@@ -132,3 +134,28 @@ def test_daily_states_of_hot_keys_match_one_pass(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     one = {tuple(r) for r in daily_holdings(df, hot_rows=None).collect()}
     assert {tuple(r) for r in daily_holdings(df, hot_rows=100, partitions=4).collect()} == one
+
+
+def test_months_can_run_again(spark, tmp_path, monkeypatch):
+    from ledgerlake.plans import ledger
+    rnd = random.Random(17)
+    rows = [(i, rnd.choice([1, 2, None]), rnd.choice(["A", None]), rnd.choice(["BUY", "SELL"]), rnd.randint(1, 90),
+             Decimal(rnd.randint(10_000, 90_000)) / 10_000, T0 + timedelta(days=rnd.randint(0, 120))) for i in range(400)]
+    df, path = spark.createDataFrame(rows, SCHEMA), str(tmp_path / "holdings")
+    holdings = lambda **kw: {tuple(r) for r in ledger.position_ledger_by_period(spark, df, path, **kw).collect()}
+    want = {tuple(r) for r in replay_holdings(df).collect()}
+    replay, calls = ledger.replay_holdings, []
+
+    def stop_at_third(*args, **kw):
+        calls.append(1)
+        if len(calls) == 3:
+            raise ValueError("made-up failure")
+        return replay(*args, **kw)
+
+    with monkeypatch.context() as m:
+        m.setattr(ledger, "replay_holdings", stop_at_third)
+        with pytest.raises(ValueError):
+            holdings()
+    assert holdings() == want
+    assert holdings(periods=["2026-04"]) == want
+    assert holdings() == want
