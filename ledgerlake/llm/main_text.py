@@ -7,7 +7,8 @@ the least density on the way up to and including the body is the threshold that
 further parts of the page must reach. Menus, forms, adverts, notices,
 reader comments and the like are cut by element name or by a whole class, id or
 role name before densities are computed. Inside an article only adverts and
-comments are cut by such names, and elements around the article never are.
+comments are cut by such names, and elements around the article never are. Of an
+article's own header its headings stay.
 
 Null and empty pages give an empty text. Unclosed and stray tags are tolerated.
 Repeated rows each get a result.
@@ -25,14 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.llm.tables import map_batches, table
 
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+#: The rest of a tag. Quotes only count after an equals sign; no step is ever taken back.
+_ATTRIBUTES = re.compile(r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])))*+)>""")
 _LABEL = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_RAW = set("script style textarea title noscript template iframe svg math object".split())
+_RAW = set("script style textarea title noscript template iframe svg object".split())
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
-              "span strike strong sub sup time tt u var wbr".split())
+              "span strike strong sub sup time tt u var wbr math mfrac mi mn mo mrow msqrt msub msup mtext".split())
 _NOISE_TAGS = set("nav header footer aside form button select dialog menu head".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Names of a class, id or role, or words that make up a whole name, of parts around the article.
@@ -44,24 +46,39 @@ _NOISE_WORDS = set("ad ads advert advertisement adverts banner breadcrumb breadc
 _FILL_WORDS = set("area articles bar box buttons icons links list posts site slot unit".split())
 #: Of these, the ones that are clear inside an article too.
 _CLEAR_WORDS = set("ad ads advert advertisement adverts comment comments disqus sponsored".split())
+#: Words that name reader comments, and those that such a name may have besides.
+_COMMENT_WORDS = set("comment comments disqus".split())
+_COMMENT_FILL_WORDS = _FILL_WORDS | set("all article block container content feed post reader readers section thread "
+                                        "threads user users wrapper".split())
 _WHOLE = set("html body main article".split())
 _ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                 "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPE = {"ul", "ol", "dl", "table", "div", "article", "section", "body", "main", "blockquote"}
 
 
+def _names(attributes: str) -> Iterator[tuple[str, set[str]]]:
+    """Kind (class, id or role) and words of each name of an element."""
+    for kind, value in _LABEL.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            yield kind.lower(), set(re.split(r"[-_]+", name.strip("-_")))
+
+
+def _names_comments(attributes: str) -> bool:
+    """Whether a whole class, id or role name marks reader comments."""
+    return any(words & _COMMENT_WORDS and words <= _COMMENT_WORDS | _COMMENT_FILL_WORDS
+               for _, words in _names(attributes))
+
+
 def _names_noise(attributes: str, inside: str) -> bool:
     """Whether a whole class, id or role name marks a part that does not belong to the article.
 
     ``inside`` is "article", "main" or empty. Ids there are often made from headings.
     """
-    for kind, value in _LABEL.findall(attributes):
-        clear = inside == "article" or inside == "main" and kind.lower() == "id"
+    for kind, words in _names(attributes):
+        clear = inside == "article" or inside == "main" and kind == "id"
         marks = _CLEAR_WORDS if clear else _NOISE_WORDS
-        for name in value.strip("\"'").lower().split():
-            words = set(re.split(r"[-_]+", name.strip("-_")))
-            if not marks.isdisjoint(words) and words <= marks | _FILL_WORDS:
-                return True
+        if words & marks and words <= marks | _FILL_WORDS:
+            return True
     return False
 
 
@@ -70,28 +87,49 @@ class _Page:
 
     def __init__(self, source: str):
         self.parent, self.tag, self.noise, self.inside = [-1], ["body"], [False], [""]
+        self.comments = [False]  # reader comments, or inside them
+        self.title = [False]     # a heading in the header of an article
         self.texts: list[tuple[int, int, str]] = []  # (element, block, text)
         self.stack, self.block = [0], 0
-        at, size = 0, len(source)
-        while at < size:
-            found = _MARKUP.search(source, at)
-            self._text(source[at:found.start() if found else size])
-            if not found:
-                break
-            at = found.end()
-            name = (found[2] or "").lower()
-            if not name:
-                continue
-            if found[1]:
-                self._close(name)
-            elif name in _RAW:
-                if not found[3].rstrip().endswith("/"):
-                    end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(source, at)
-                    at = end.end() if end else size
-            else:
-                self._open(name, found[3])
+        self._read(source)
         self._cut()
 
+    def _read(self, source: str) -> None:
+        """Reads tags and text in one forward pass."""
+        at = 0
+        while (start := source.find("<", at)) >= 0:
+            name = _NAME.match(source, start)
+            if not name and source[start + 1:start + 2] not in ("!", "?"):
+                self._text(source[at:start + 1])
+                at = start + 1
+                continue
+            self._text(source[at:start])
+            if source.startswith("<!--", start):
+                end = source.find("-->", start + 4) + 3
+                at = end if end > 2 else len(source)
+                continue
+            rest = name and _ATTRIBUTES.match(source, name.end())
+            # A quote that is never closed does not hide the end of the tag.
+            end = rest.end() if rest else source.find(">", start) + 1
+            if not end:
+                at = start
+                break
+            at = end
+            if name:
+                at = self._tag(source, end, name[1], name[2].lower(), source[name.end():end - 1])
+        self._text(source[at:])
+
+    def _tag(self, source: str, end: int, closing: str, name: str, attributes: str) -> int:
+        """Takes in one tag and gives the place to read on."""
+        if closing:
+            self._close(name)
+        elif name not in _RAW:
+            self._open(name, attributes)
+        elif not attributes.rstrip().endswith("/"):
+            close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(source, end)
+            return close.end() if close else len(source)
+        return end
+
     def _cut(self) -> None:
         """Drops the text of cut elements, unless they contain the article."""
         if True in self.noise:
@@ -103,9 +141,10 @@ class _Page:
             under = self._under()
             left = sum(len(text.strip()) for i, _, text in self.texts if not under[i])
             # Teasers beside the text are articles too: an article counts if it outweighs all that is left.
+            # Comments are often marked up as articles; they only count where there is no other text.
             around = set()
             for i, tag in enumerate(self.tag):
-                if tag == "main" or tag == "article" and size[i] > left:
+                if tag == "main" or tag == "article" and size[i] > left and not (left and self.comments[i]):
                     while i >= 0 and i not in around:
                         around.add(i)
                         i = self.parent[i]
@@ -116,7 +155,7 @@ class _Page:
     def _under(self) -> list[bool]:
         under = list(self.noise)
         for i in range(1, len(under)):
-            under[i] = under[i] or under[self.parent[i]]
+            under[i] = under[i] or under[self.parent[i]] and not self.title[i]
         return under
 
     def _text(self, text: str) -> None:
@@ -131,8 +170,11 @@ class _Page:
             self._end_open({"p"} | _ENDS_ITSELF.get(name, set()))
         top = self.stack[-1]
         inside = self.inside[top]
-        cut = name in _NOISE_TAGS or name not in _WHOLE and bool(attributes) and (
+        comments = name not in _WHOLE | _HEADINGS and bool(attributes) and _names_comments(attributes)
+        cut = comments or name in _NOISE_TAGS or name not in _WHOLE and bool(attributes) and (
             name not in _HEADINGS and _names_noise(attributes, inside) or bool(_HIDDEN.search(attributes)))
+        self.comments.append(comments or self.comments[top])
+        self.title.append(name in _HEADINGS and not cut and inside == "article" and self._in_header())
         self.parent.append(top)
         self.tag.append(name)
         self.noise.append(cut)
@@ -142,6 +184,11 @@ class _Page:
         elif name == "br":
             self._text(" ")
 
+    def _in_header(self) -> bool:
+        """Whether the innermost part to be cut around this place is a header, below an article."""
+        cut = next((i for i in reversed(self.stack) if self.noise[i] or self.tag[i] == "article"), 0)
+        return self.tag[cut] == "header" and not self.comments[cut]
+
     def _end_open(self, names: set[str]) -> None:
         for k in range(len(self.stack) - 1, 0, -1):
             tag = self.tag[self.stack[k]]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from ledgerlake.llm.main_text import extract_pages, main_text
@@ -24,11 +26,32 @@ NAV = '<nav><ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li></ul
     (f'<div class="widget"><main><h2 id="share">S</h2><p>{LONG}</p></main></div><div class="related-posts">x</div>',
      f"S\n{LONG}"),
     (f'<div><p>{LONG}</p><p>{LONG}</p></div><aside><article>Teaser</article></aside>', f"{LONG}\n{LONG}"),
+    (f'<article><header><h1>T</h1><p>By me</p></header><p>If <math><mi>x</mi><mo>=</mo><mn>1</mn></math>, {LONG}</p></article>'
+     f'<header><h2>Site</h2></header>', f"T\nIf x=1, {LONG}"),
+    (f"<p title=it's>{LONG}</p><p>1 < 2</p>", f"{LONG}\n1 < 2"), (f'<p>{LONG}</p><a href="x>y</a>', f"{LONG}\ny"),
 ])
 def test_pages(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("area", ['<div class="comments">{}</div>', '<section id="user-comments">{}</section>',
+                                  '<div class="comments-section">{}</div>', '<div id="disqus_thread"><div>{}</div></div>'])
+@pytest.mark.parametrize("comment", ["<article><p>{}</p></article>", "<p>{}</p>", '<li class="comment"><p>{}</p></li>'])
+@pytest.mark.parametrize("article", ["<article>{}</article>", '<div class="post">{}</div>', "<main>{}</main>"])
+def test_comments_longer_than_the_article(area, comment, article):
+    comments = area.format("".join(comment.format(f"Comment {i}. {LONG * 3}") for i in range(9)))
+    text = f"<h1>T</h1><p>{LONG}</p><p>{LONG}</p>"
+    assert main_text(f"<body>{NAV}{article.format(text)}{comments}</body>") == f"T\n{LONG}\n{LONG}"
+    assert main_text(f"<body>{article.format(text + comments)}</body>") == f"T\n{LONG}\n{LONG}"
+
+
+@pytest.mark.parametrize("part", ['<a b="', "<a '", "<a <", "<!", "<", "<a b='x\" ", '<p title="a>b">x', "<!--"])
+def test_broken_tags_take_linear_time(part):
+    begin = time.process_time()
+    main_text(f"<p>{LONG}</p>" + part * (1_000_000 // len(part)))
+    assert time.process_time() - begin < 15
+
+
 @pytest.mark.parametrize("around", ["<div>{}</div>", "{}", "<div><div>{}</div></div>"])
 def test_sections_of_unequal_density(around):
     sections = [[(letter * 9 + " ") * (size // 10) for _ in range(8)] for letter, size in zip("abc", (250, 240, 230))]
