@@ -6,9 +6,10 @@ between sets save most of the work:
 
 * equal sets are one node, whatever their number of copies;
 * every set of a list of the index (the sets with one n-gram in their prefix) is
-  first compared with the list's smallest set. Sets similar to the same one are
-  in one component, so only pairs across components remain to be compared to
-  know all components;
+  first compared with the one whose n-grams are the most frequent, which is the
+  centre of a group of near copies. Sets similar to the same one are in one
+  component, so only pairs across components remain to be compared to know all
+  components;
 * for these, each list is cut into blocks by set size and by the n-gram's
   position in the set. Only blocks that can reach the similarity are joined;
 * every link lies inside a component. All links are found by comparing the sets
@@ -159,26 +160,33 @@ def _frequencies(texts: DataFrame, n: int) -> np.ndarray:
 
 
 def _prefixes(texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """The index: ``gram``, ``node``, ``size``, and how many n-grams follow it in the set's order."""
+    """The index: ``gram``, ``node``, ``size``, how many n-grams follow it in the set's order, and ``common``.
+
+    ``common`` is the mean frequency level of the set's n-grams: of similar sets, the
+    one that has most in common with the others has the highest.
+    """
     levels = texts.sparkSession.sparkContext.broadcast(_frequencies(texts, n))
 
     def step(batches):
         level = levels.value
         for batch in batches:
-            out, sizes, rests, nodes = [], [], [], []
+            out, sizes, rests, nodes, common = [], [], [], [], []
             for s in _each_set(_unpack(batch.column("packed")), n):
                 if not len(s):
                     continue
                 keep = len(s) - (-(-percent * len(s) // 100)) + 1
-                out.append(s[np.argsort(level[s % SLOTS], kind="stable")[:keep]])
+                frequency = level[s % SLOTS]
+                out.append(s[np.argsort(frequency, kind="stable")[:keep]])
+                common.append(np.full(keep, frequency.mean(), np.float32))
                 sizes.append(np.full(keep, len(s)))
                 rests.append(len(s) - 1 - np.arange(keep))
                 nodes.append(np.full(keep, _node(s)))
             if out:
                 yield pa.RecordBatch.from_arrays(
                     [_signed(out), pa.array(np.concatenate(nodes)), pa.array(np.concatenate(sizes), pa.int32()),
-                     pa.array(np.concatenate(rests), pa.int32())], names=["gram", "node", "size", "rest"])
-    return map_batches(texts, step, "gram long, node long, size int, rest int")
+                     pa.array(np.concatenate(rests), pa.int32()), pa.array(np.concatenate(common))],
+                    names=["gram", "node", "size", "rest", "common"])
+    return map_batches(texts, step, "gram long, node long, size int, rest int, common float")
 
 
 def _across(index: DataFrame, percent: int) -> DataFrame:
@@ -302,9 +310,9 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFram
     index = _prefixes(texts, n, percent)
     shared = index.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     index = stored_rows(index.join(shared, "gram"), "index")
-    heads = index.groupBy("gram").agg(F.min(F.struct("size", "node")).alias("head"))
+    heads = index.groupBy("gram").agg(F.max(F.struct("common", "node", "size")).alias("head"))
     with_head = index.join(heads, "gram")
-    near = f"size * {percent} <= 100 * head.size AND node <> head.node"
+    near = f"greatest(size, head.size) * {percent} <= 100 * least(size, head.size) AND node <> head.node"
     first = with_head.where(near).select(F.col("head.node").alias("a"), F.col("node").alias("b")).distinct()
     first = stored_rows(first, "pairs")
     links = _linked(first, texts, n, percent)
