@@ -41,7 +41,7 @@ from ledgerlake.llm.words import Words, _range_hash, mix, word_groups
 N = 5
 PERCENT = 75
 #: Counters for the frequency of n-grams, which share them by their hash; every task knows one byte of each.
-SLOTS = 1 << 24
+SLOTS = 1 << 22
 _PART = 1 << 16
 #: A component is compared in blocks of about this many n-grams and sets.
 BLOCK_GRAMS, BLOCK_SETS = 1 << 20, 512
