@@ -232,9 +232,9 @@ def price_analytics(prices: DataFrame, chronological: bool = False, window: int
     return in_report_order(out, "price_analytics") if ordered else out
 
 
-def _activity_rollup(activity: DataFrame) -> DataFrame:
+def _activity_rollup(activity: DataFrame, *more: Column) -> DataFrame:
     return activity.groupBy("account_id").agg(
-        F.max("owner_name").alias("owner_name"),
+        *more,
         F.count(F.lit(1)).alias("tickers_traded"),
         F.sum("total_trades").alias("lifetime_trades"),
         F.sum("total_buys").alias("lifetime_buys"),
@@ -248,7 +248,7 @@ def _activity_rollup(activity: DataFrame) -> DataFrame:
 
 def account_lifetime_activity(activity: DataFrame) -> DataFrame:
     """Lifetime trading totals per account that traded (open positions or not)."""
-    return _activity_rollup(activity).select(
+    return _activity_rollup(activity, F.max("owner_name").alias("owner_name")).select(
         "account_id", "owner_name",
         F.col("tickers_traded").cast("long"),
         F.col("lifetime_trades").cast("long"),
@@ -278,7 +278,7 @@ def account_performance(portfolio: DataFrame, activity: DataFrame,
         F.count_if(F.col("position_status") == "PROFIT").alias("profitable_positions"),
         F.count_if(F.col("position_status") == "LOSS").alias("losing_positions"),
     )
-    life = _activity_rollup(activity).drop("owner_name")
+    life = _activity_rollup(activity)
     joined = held.join(life, "account_id", "left")
     ret = ratio(F.col("total_unrealized_pnl").cast(S.MONEY),
                 F.col("total_invested").cast(S.MONEY), 2, scale_by=100)
