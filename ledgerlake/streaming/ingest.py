@@ -162,7 +162,8 @@ STORAGE_PARTITIONS = {"trades": ["ingested_day"], "positions": ["ingested_day"],
 WRITERS_PER_TICKER = 4
 
 
-def _with_folders(df: DataFrame, table: str) -> DataFrame:
+def with_folders(df: DataFrame, table: str) -> DataFrame:
+    """Bronze rows with the folder columns of their stored table."""
     for folder in STORAGE_PARTITIONS[table]:
         df = df.withColumn(folder, F.to_date("_ingested_at") if folder == "ingested_day" else F.col("ticker"))
     return df
@@ -232,8 +233,8 @@ def start_table_stream(source: DataFrame, table: str, layout: IngestLayout,
     of the same topic that are stored already and not to be stored again.
     """
     return _start(source.filter(F.col("topic") == S.TOPIC_TABLES[table][0]), f"ingest_{table}",
-                  lambda batch: _with_folders(bronze_rows(batch, table, ingested_at), table), layout.table(table),
-                  _stored_schema(table), ["_kafka_partition", "_kafka_offset"], STORAGE_PARTITIONS[table],
+                  lambda batch: with_folders(bronze_rows(batch, table, ingested_at), table), layout.table(table),
+                  stored_schema(table), ["_kafka_partition", "_kafka_offset"], STORAGE_PARTITIONS[table],
                   layout.checkpoint(table), trigger, elsewhere)
 
 
@@ -292,11 +293,12 @@ BRONZE_COLUMNS = {t: [f.name for f in S.BRONZE_SCHEMAS[t].fields] for t in INGES
 
 def read_ingested(spark: SparkSession, layout: IngestLayout, table: str) -> DataFrame:
     """The bronze table an ingest wrote, in its declared columns."""
-    return spark.read.schema(_stored_schema(table)).parquet(layout.table(table)) \
+    return spark.read.schema(stored_schema(table)).parquet(layout.table(table)) \
         .select(*BRONZE_COLUMNS[table])
 
 
-def _stored_schema(table: str) -> T.StructType:
+def stored_schema(table: str) -> T.StructType:
+    """The stored bronze table's schema, folder columns included."""
     return T.StructType(S.BRONZE_SCHEMAS[table].fields + [
         T.StructField(c, S.DATE if c == "ingested_day" else S.STR) for c in STORAGE_PARTITIONS[table]])
 
