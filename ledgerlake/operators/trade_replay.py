@@ -1,4 +1,4 @@
-"""What single trades do to holdings: the sales with their cost, and how long holdings last.
+"""What single trades do to holdings: sales with their cost, how long holdings last, and their months.
 
 Trades are replayed as in :mod:`ledgerlake.operators.ledger`. Each key's trades run
 through one task in order, except those of hot keys. Their time chunks run in
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -142,3 +143,54 @@ def holding_periods(trades: DataFrame, hot_rows: int | None = HOT_KEY_ROWS,
         (F.sum("total") + F.coalesce(F.sum("carried"), F.lit(0))).alias("total"),
         F.when(F.max_by("open_at_end", "chunk"), F.max("last_open")).alias("open_since_us"))
         .where("held").drop("held"))
+
+
+#: Amounts in units, ``gain_cents`` summed from sales rounded one by one; ``month`` counts from January 1970.
+MONTH_FIELDS = [("account_id", "long"), ("ticker", "string"), ("chunk", "long"), ("month", "long"),
+                ("opening", "long"), ("bought", "long"), ("sold", "long"), ("closing", "long"),
+                ("cost", "long"), ("gain_cents", "long")]
+
+
+def _cents(product: int) -> int:
+    """A product of two amounts in units, rounded half away from zero to cents."""
+    cents = (2 * abs(product) + 10 ** 6) // (2 * 10 ** 6)
+    return -cents if product < 0 else cents
+
+
+def _months(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    now, out, month_end = None, [], 0
+
+    def finish():
+        if now is not None:
+            out.append((*now, month, opening, bought, sold, shares, cost, gain))
+
+    for events in _events(batches):
+        for account, ticker, chunk, kind, ts, _, quantity, price, s_in, _, c_in in events:
+            same_key = (account, ticker, chunk) == now
+            if not same_key or ts >= month_end:
+                finish()
+                if not same_key:
+                    now, shares, cost = (account, ticker, chunk), s_in, c_in
+                start = np.datetime64(ts, "us").astype("datetime64[M]")
+                month, month_end = int(start.astype(int)), int((start + 1).astype("datetime64[us]").astype(int))
+                opening, bought, sold, gain = shares, 0, 0, 0
+            if kind == 1:
+                cost = _mean_step(shares, cost, quantity, price) if shares else price
+                shares, bought = shares + quantity, bought + quantity
+            elif shares:
+                covered = min(shares, quantity)
+                shares, sold, gain = shares - covered, sold + covered, gain + _cents((price - cost) * covered)
+        yield _batch(out, MONTH_FIELDS)
+        out = []
+    finish()
+    yield _batch(out, MONTH_FIELDS)
+
+
+def traded_months(trades: DataFrame, hot_rows: int | None = HOT_KEY_ROWS,
+                  partitions: int | None = None) -> DataFrame:
+    """What each key's trades of a UTC month did to its holding (``MONTH_FIELDS`` without the chunk)."""
+    chunks = _ordered(trades, hot_rows, partitions).mapInArrow(_months, _schema(MONTH_FIELDS))
+    return chunks.groupBy(*KEYS, "month").agg(
+        F.min_by("opening", "chunk").alias("opening"), F.sum("bought").alias("bought"), F.sum("sold").alias("sold"),
+        F.max_by("closing", "chunk").alias("closing"), F.max_by("cost", "chunk").alias("cost"),
+        F.sum("gain_cents").alias("gain_cents")).where("opening > 0 OR bought > 0 OR sold > 0")
