@@ -22,11 +22,11 @@ static DataFrame too, which is how the backlog is audited in batch.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -186,25 +186,37 @@ class IngestLayout:
         return f"{self.root}/bronze/_rejects"
 
 
+def _within(spans: Sequence[Row], log: list[str], offset: str) -> Column:
+    """Whether a position lies in one of the ``spans``; a balanced tree, as brokers may have many partitions."""
+    if len(spans) == 1:
+        same = [F.col(c) == F.lit(spans[0][c]) for c in log]
+        return reduce(Column.__and__, same, F.col(offset).between(spans[0].lowest, spans[0].highest))
+    half = len(spans) // 2
+    return _within(spans[:half], log, offset) | _within(spans[half:], log, offset)
+
+
 def append_new(rows: DataFrame, path: str, schema: T.StructType, position: list[str],
                partition_by: list[str], elsewhere: DataFrame | None = None) -> None:
     """Append the rows whose broker position neither the table at ``path`` nor ``elsewhere`` holds yet.
 
-    Of both only positions are read, from the lowest offset of ``rows`` on.
+    Of both only positions are read, and only where a broker partition's offsets
+    lie in the range that ``rows`` has of it. New messages lie beyond all stored
+    ones, so that files are skipped by their statistics.
     """
+    *log, offset = position
     rows = rows.persist()
     try:
-        lowest = rows.agg(F.min(position[-1])).first()[0]
-        if lowest is None:
+        spans = rows.groupBy(*log).agg(F.min(offset).alias("lowest"), F.max(offset).alias("highest")).collect()
+        if not spans:  # one row per broker partition
             return
         held = rows.sparkSession.read.schema(schema).parquet(path).select(*position)
         if elsewhere is not None:
             held = held.unionByName(elsewhere.select(*position))
-        held = held.filter(F.col(position[-1]) >= lowest)
+        held = held.filter(_within(spans, log, offset))
         new = rows.join(held, position, "left_anti").select(*rows.columns)
         if "ticker_partition" in partition_by:
             # A few writers per ticker: neither a file per task and ticker nor one task for a busy ticker.
-            new = new.repartition(*partition_by, F.col(position[-1]) % WRITERS_PER_TICKER)
+            new = new.repartition(*partition_by, F.col(offset) % WRITERS_PER_TICKER)
         new.write.mode("append").partitionBy(*partition_by).parquet(path)
     finally:
         rows.unpersist()

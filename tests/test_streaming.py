@@ -148,3 +148,18 @@ def test_a_correction_never_replaces_a_first_arrival(spark, tmp_path):
     for rows in ([trade(1, "HOLD", 7, 1)], [trade(2, "BUY", 6, 2)], [trade(1, "BUY", 7, 3)]):
         live_positions.apply_trade_batch(spark, spark.createDataFrame(rows, S.BRONZE_TRADES), state, ids)
     assert [r.shares_held for r in live_positions.read_holdings(spark, str(tmp_path)).collect()] == [Decimal(6)]
+
+
+def test_only_unstored_positions_are_appended(spark, tmp_path):
+    path, position = f"{tmp_path}/t", ["log", "at"]
+    schema = spark.createDataFrame([], "log long, at long, day string").schema
+    batch = lambda *rows: spark.createDataFrame([(*r, "d") for r in rows], schema)
+    batch((0, 1), (0, 2), (1, 900), (2, 5)).write.partitionBy("day").parquet(path)
+    stored = lambda: bag(spark.read.schema(schema).parquet(path).select("log", "at").collect())
+    elsewhere = batch((1, 903), (3, 1))
+    for _ in range(2):  # log 0 is quiet and far behind log 1
+        ingest.append_new(batch((0, 2), (0, 3), (1, 900), (1, 901), (1, 903), (2, 4), (3, 1)), path, schema, position,
+                          ["day"], elsewhere)
+        assert stored() == bag([(0, 1), (0, 2), (0, 3), (1, 900), (1, 901), (2, 4), (2, 5)])
+    ingest.append_new(batch(), path, schema, position, ["day"])
+    assert sum(stored().values()) == 7
