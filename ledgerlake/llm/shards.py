@@ -25,20 +25,18 @@ from ledgerlake.session import ship_package
 
 SHARDS = 40
 ROW_BYTES = 16
-#: Rows per range, about, and sampled keys per range.
-RANGE_ROWS = 20_000
+#: Ranges of the order, and sampled keys per range: what reaches the driver does not grow with the rows.
+RANGES = 4096
 SAMPLES = 20
-_LEAST_RANGES = 64
 
 
 def _splitters(rows: DataFrame) -> np.ndarray:
-    """Quantiles of a size-weighted key sample: about one per ``RANGE_ROWS`` rows."""
-    n, total = rows.agg(F.count("*"), F.sum("size")).first()
-    ranges = max(_LEAST_RANGES, n // RANGE_ROWS)
-    chance = F.col("size") * (ranges * SAMPLES / max(total or 1, 1))
+    """Quantiles of a size-weighted key sample of about ``RANGES * SAMPLES`` keys."""
+    total = rows.agg(F.sum("size")).first()[0]
+    chance = F.col("size") * (RANGES * SAMPLES / max(total or 1, 1))
     drawn = F.pmod(F.xxhash64(F.lit("draw"), "key", "doc_id"), F.lit(1 << 30)) / float(1 << 30)
     keys = np.sort(rows.where(drawn < chance).select("key").toPandas()["key"].to_numpy(dtype=np.int64))
-    return np.unique(keys[np.linspace(0, len(keys) - 1, ranges).astype(int)]) if len(keys) else keys
+    return np.unique(keys[np.linspace(0, len(keys) - 1, RANGES).astype(int)]) if len(keys) else keys
 
 
 def shard_by_bytes(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
