@@ -32,7 +32,7 @@ _OPTIONAL = "avg_buy_price"
 _GOOD = "NOT deleted AND broken_rule IS NULL"
 
 
-def _last_rows(bronze: DataFrame, table: str, order: Sequence[Column], invalid: Column = F.lit(False)) -> DataFrame:
+def _last_rows(bronze: DataFrame, table: str, order: Sequence[Column], invalid: str = "false") -> DataFrame:
     """The last message of each key, with ``deleted`` and the rule that the row breaks by itself."""
     columns = _COLUMNS[table]
     rows = bronze.where(F.col("_cdc_op").isNotNull() & F.col(columns[0]).isNotNull())
@@ -41,7 +41,7 @@ def _last_rows(bronze: DataFrame, table: str, order: Sequence[Column], invalid:
     deleted = F.col("_cdc_op") == "d"
     return first_per_key(messages, columns[:1], order).select(
         "*", deleted.alias("deleted"),
-        F.when(~deleted, F.when(missing, "required").when(invalid, "invalid")).alias("broken_rule"))
+        F.when(~deleted, F.when(missing, "required").when(F.expr(invalid), "invalid")).alias("broken_rule"))
 
 
 def _also(rows: DataFrame, broken: Column, rule: str) -> DataFrame:
@@ -59,7 +59,7 @@ def judge_source_rows(spark: SparkSession, bronze: Bronze) -> dict[str, DataFram
     accounts = stored_copy(spark, _refuse_duplicates(
         _last_rows(bronze.accounts, "accounts", SV.latest_arrival()), "account_id", ["email"]), "accounts")
     trades = _last_rows(bronze.trades, "trades", SV.latest_arrival(),
-                        ~F.col("trade_type").isin("BUY", "SELL") | (F.col("quantity") <= 0))
+                        "trade_type NOT IN ('BUY', 'SELL') OR quantity <= 0")
     positions = _refuse_duplicates(_last_rows(bronze.positions, "positions", SV.latest_position()),
                                    "position_id", ["account_id", "ticker"])
     restored = accounts.where(_GOOD).select("account_id", F.lit(True).alias("has_account"))

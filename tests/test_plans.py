@@ -3,6 +3,12 @@ scan, and batch operators stay free of Python UDFs."""
 
 from __future__ import annotations
 
+import pkgutil
+import subprocess
+import sys
+from pathlib import Path
+
+import ledgerlake
 from ledgerlake.plans import gold, silver
 from ledgerlake.sources.bronze import read_bronze
 
@@ -35,3 +41,10 @@ def test_no_python_in_batch_marts(spark, data_root):
     for df in (p, a, gold.price_analytics(sm), gold.account_performance(p, a)):
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_modules_import_without_a_session():
+    names = [m.name for m in pkgutil.walk_packages(ledgerlake.__path__, "ledgerlake.") if ".llm" not in m.name]
+    assert "ledgerlake.plans.gold" in names
+    root = Path(ledgerlake.__file__).parents[1]
+    subprocess.run([sys.executable, "-c", f"import {', '.join(names)}"], check=True, cwd=root)
