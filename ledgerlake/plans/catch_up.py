@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.upsert import table_exists
 from ledgerlake.plans.refresh import RefreshResult, refresh_warehouse
 from ledgerlake.session import lasting_dir
-from ledgerlake.sources.bronze import BRONZE_TABLES, Bronze, read_bronze
+from ledgerlake.sources.bronze import BRONZE_TABLES, Bronze, read_bronze, stream_path
 from ledgerlake.streaming import ingest
 
 _RUNS = "run_at timestamp, finished boolean"
@@ -66,6 +66,6 @@ def catch_up(spark: SparkSession, make_source: Callable[[], DataFrame], stored:
 def catch_up_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Take in the backlog, refresh all tables, and return account performance as written."""
     layout = ingest.IngestLayout(lasting_dir(spark, "catch_up"))
-    result = catch_up(spark, lambda: ingest.message_stream(spark, source_dir, glob="topic_messages*.parquet"),
+    result = catch_up(spark, lambda: ingest.message_stream(spark, stream_path(source_dir, "topic_messages")),
                       read_bronze(spark, source_dir), layout, f"{layout.root}/warehouse", fail_on_check=False)
     return result.tables["gold_account_performance"]

@@ -27,6 +27,15 @@ def table_path(source_dir: str, stem: str) -> str:
     return f"{source_dir.rstrip('/')}/{stem}.parquet"
 
 
+def stream_path(source_dir: str, stem: str) -> str:
+    """Path under which a file stream finds a stored table, be it one file or a folder of files.
+
+    It is a pattern that only this table matches: a file stream takes a path
+    without one for a folder, and looks no deeper than the folder it is given.
+    """
+    return table_path(source_dir, f"{{{stem}}}")
+
+
 def read_table(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
     """Read one stored table; ``schema`` pins the types when given."""
     reader = spark.read.format(fmt)

@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake import schemas as S
 from ledgerlake.operators.upsert import table_exists
 from ledgerlake.session import ensure_utc, lasting_dir
-from ledgerlake.sources.bronze import read_messages
+from ledgerlake.sources.bronze import read_messages, stream_path
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 _LONG_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "VOID")
@@ -350,7 +350,7 @@ def ingest_summary(spark: SparkSession, layout: IngestLayout) -> DataFrame:
 
 def _drain(spark: SparkSession, source_dir: str, tables, with_rejects: bool) -> IngestLayout:
     layout = IngestLayout(lasting_dir(spark, "ingest"))
-    run_ingest(spark, lambda: message_stream(spark, source_dir, glob="topic_messages*.parquet"),
+    run_ingest(spark, lambda: message_stream(spark, stream_path(source_dir, "topic_messages")),
                layout, tables, with_rejects, trigger={"availableNow": True},
                shuffle_partitions=spark.sparkContext.defaultParallelism)
     return layout

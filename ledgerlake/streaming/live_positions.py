@@ -34,6 +34,7 @@ from ledgerlake.operators.ledger import eligible_trades, fold_state
 from ledgerlake.operators.upsert import read_keyed, table_exists, upsert
 from ledgerlake.plans import silver as SV
 from ledgerlake.session import ensure_utc, run_dir
+from ledgerlake.sources.bronze import BRONZE_FILES, stream_path
 
 KEYS = ["account_id", "ticker"]
 HOLDING_COLUMNS = ["account_id", "ticker", "shares_held", "avg_buy_price", "last_updated"]
@@ -113,7 +114,7 @@ def read_holdings(spark: SparkSession, root: str) -> DataFrame:
 
 def live_positions_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_dir(spark, "live_positions")
-    q = start_live_positions(spark, trade_stream(spark, source_dir, glob="bronze_trades*.parquet"),
-                             root, trigger={"availableNow": True})
+    q = start_live_positions(spark, trade_stream(spark, stream_path(source_dir, BRONZE_FILES["trades"])), root,
+                             trigger={"availableNow": True})
     q.awaitTermination()
     return read_holdings(spark, root)

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerlake import schemas as S
 from ledgerlake.operators.ledger import replay_holdings
+from ledgerlake.plans.ledger import position_ledger_job
 from ledgerlake.sources.bronze import read_messages
 from ledgerlake.streaming import ingest, live_positions
 from tests.helpers import bag
@@ -163,3 +164,18 @@ def test_only_unstored_positions_are_appended(spark, tmp_path):
         assert stored() == bag([(0, 1), (0, 2), (0, 3), (1, 900), (1, 901), (2, 4), (2, 5)])
     ingest.append_new(batch(), path, schema, position, ["day"])
     assert sum(stored().values()) == 7
+
+
+@pytest.mark.parametrize("files", [0, 3])
+def test_a_stored_table_streams_as_one_file_or_as_a_folder(spark, data_root, tmp_path, files):
+    """Without ``files`` the tables are single files, otherwise folders of that many."""
+    for stem in ("topic_messages", "bronze_trades"):
+        source, to = f"{data_root}/sf0.001/{stem}.parquet", tmp_path / f"{stem}.parquet"
+        if files:
+            spark.read.parquet(source).repartition(files).write.parquet(str(to))
+        else:
+            shutil.copyfile(source, to)
+    rejects = ingest.ingest_rejects_job(spark, str(tmp_path)).collect()
+    assert rejects and bag(rejects) == bag(ingest.backlog_rejects(spark, str(tmp_path)).collect())
+    holdings = live_positions.live_positions_stream_job(spark, str(tmp_path)).collect()
+    assert holdings and bag(holdings) == bag(position_ledger_job(spark, str(tmp_path)).collect())
