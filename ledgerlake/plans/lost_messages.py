@@ -2,7 +2,8 @@
 
 A topic partition may hold billions of offsets, so they are compared in blocks:
 within a block each message with the one before it, and between blocks the last
-message of one with the first of the next. No task holds a whole topic partition.
+message of one with the first of the next. Blocks are small and spread over as many
+tasks as the number of messages asks for, so a task's memory does not grow with the log.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from ledgerlake import schemas as S
 from ledgerlake.sources.bronze import BRONZE_TABLES, Bronze, read_bronze, read_messages
 
-BLOCK_OFFSETS = 1 << 20
+BLOCK_OFFSETS = 1 << 14
+TASK_MESSAGES = 500_000  # some 300 MB; compressed they are so small that Spark would join millions into one task
 _LOG = ["topic", "partition"]
 
 
@@ -31,15 +33,17 @@ def known_messages(bronze: Bronze, backlog: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, stored, unread)
 
 
-def lost_message_ranges(known: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> DataFrame:
+def lost_message_ranges(known: DataFrame, block_offsets: int = BLOCK_OFFSETS,
+                        task_messages: int = TASK_MESSAGES) -> DataFrame:
     """One row per unbroken run of missing offsets between two known ones of a topic partition.
 
     ``seen_before`` and ``seen_after`` are the times of the known messages around
     the run: of their first ingest, else of the broker.
     """
     block = [*_LOG, "block"]
+    tasks = max(known.sparkSession.sparkContext.defaultParallelism, -(-known.count() // task_messages))
     messages = (known.withColumn("block", F.floor(F.col("offset") / F.lit(block_offsets)))
-                .repartition(*block)  # serves the grouping and both comparisons
+                .repartition(tasks, *block)  # serves the grouping and both comparisons
                 .groupBy(*block, "offset")
                 .agg(F.coalesce(F.min("ingested_at"), F.min("sent_at")).alias("seen"))
                 .select(*block, F.struct("offset", "seen").alias("message")))

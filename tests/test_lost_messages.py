@@ -6,6 +6,7 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.plans.lost_messages import lost_message_ranges
 
@@ -34,3 +35,14 @@ def test_equals_a_walk_over_the_offsets(spark, block):
         want += [(*log, a + 1, b - 1, b - a - 1, first(a), first(b)) for a, b in zip(offsets, offsets[1:]) if b > a + 1]
     got = lost_message_ranges(spark.createDataFrame(rows, KNOWN).repartition(5), block)
     assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_a_task_holds_a_bounded_number_of_messages(spark):
+    """There is a gap after every message, so the ranges lie where the messages were compared."""
+    known = spark.range(100_000).selectExpr(
+        "CAST(id % 2 AS string) AS topic", "id % 2 AS partition", "2 * id AS offset",
+        "timestamp_seconds(id) AS ingested_at", "CAST(NULL AS timestamp) AS sent_at")
+    ranges = lost_message_ranges(known, block_offsets=100, task_messages=5_000)
+    held = ranges.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in held) == 99_998
+    assert max(n for _, n in held) < 10_000
