@@ -29,15 +29,27 @@ _WORD_BITS = 256
 
 #: Python's white space has four control characters (0x1C to 0x1F) more than Unicode's.
 _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Contractions, then letters, numbers and others with a space in front if there is one, then white space.
-_SPLIT = "'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+"
+#: Letters (most pre-tokens, so first), contractions, numbers and others, with a space in front if there is one; white space.
+_SPLIT = " ?[{letter}]+|'(?:[stmd]|re|ve|ll)| ?[{number}]+| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+"
 _split = regex.compile(_SPLIT.format(letter=r"\p{L}", number=r"\p{N}", space=_SPACES)).findall
 _split_ascii = re.compile(_SPLIT.format(letter="A-Za-z", number="0-9", space=r"\t-\r ")).findall
 
 
+def _listed(kind: str) -> str:
+    """The characters of a class below U+10000 as ranges, for a module that does not know the class."""
+    runs = regex.findall(f"{kind}+", "".join(map(chr, (*range(0xD800), *range(0xE000, 0x10000)))))
+    return "".join(f"{run[0]}-{run[-1]}" for run in runs)
+
+
+_split_common = re.compile(_SPLIT.format(letter=_listed(r"\p{L}"), number=_listed(r"\p{N}"), space=_SPACES)).findall
+_rare = re.compile("[\U00010000-\U0010ffff]").search
+
+
 def split(text: str) -> list[str]:
-    """The pre-tokens of a text; ``re`` is three times faster, but knows no classes of other letters."""
-    return _split_ascii(text) if text.isascii() else _split(text)
+    """The pre-tokens of a text; ``re`` is faster, but slow with classes that reach beyond U+FFFF."""
+    if text.isascii():
+        return _split_ascii(text)
+    return _split(text) if _rare(text) else _split_common(text)
 
 
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:

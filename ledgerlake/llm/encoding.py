@@ -29,12 +29,15 @@ class KnownPieces(dict):
 
     def __missing__(self, piece: str) -> bytes:
         ids = np.array(self.encode(piece), dtype="<u4").tobytes()
+        self.keep(piece, ids)
+        return ids
+
+    def keep(self, piece: str, ids: bytes) -> None:
         if len(piece) <= self.length:
             if len(self) >= self.entries:
                 for old in list(islice(self, self.entries // 2)):
                     del self[old]
             self[piece] = ids
-        return ids
 
 
 @lru_cache(maxsize=2)

@@ -34,9 +34,34 @@ FORMAT = {"parquet.block.size": str(32 << 20), "parquet.page.size": str(1 << 20)
           "parquet.page.row.count.limit": "1000", "parquet.enable.dictionary": "true", "compression": "zstd"}
 
 
+class _Pieces(KnownPieces):
+    """Known pieces of which the new ones are encoded together: until then each is an empty buffer."""
+
+    def __init__(self, tokenizer):
+        super().__init__(tokenizer.encode)
+        self.new: list[tuple[str, bytearray]] = []
+
+    def __missing__(self, piece: str) -> bytearray:
+        ids = bytearray()
+        self.new.append((piece, ids))
+        self.keep(piece, ids)
+        return ids
+
+    def encode_new(self) -> None:
+        found = self.encode([piece for piece, _ in self.new], is_pretokenized=True, add_special_tokens=False)
+        flat, first = np.array(found.ids, "<u4").tobytes(), 0
+        ends = 4 * np.bincount(np.array(found.word_ids, np.int64), minlength=len(self.new)).cumsum()
+        for (piece, ids), end in zip(self.new, ends.tolist()):
+            ids += flat[first:end]
+            if piece in self:
+                self[piece] = bytes(ids)
+            first = end
+        self.new.clear()
+
+
 @lru_cache(maxsize=2)
 def _encoder(name: str):
-    """Ids of a text as little-endian 32-bit integers: the library encodes each new pre-token once.
+    """Ids of each text as little-endian 32-bit integers: the library encodes the texts' new pre-tokens in one call.
 
     Byte-level tokenizers never merge across pre-tokens.
     """
@@ -44,8 +69,14 @@ def _encoder(name: str):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
     tokenizer.encode_special_tokens = True
-    known = KnownPieces(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids)
-    return lambda text: b"".join(map(known.__getitem__, split(text)))
+    known = _Pieces(tokenizer)
+
+    def encode(texts: list[str | None]) -> list[bytes]:
+        pieces = [list(map(known.__getitem__, split(text or ""))) for text in texts]
+        known.encode_new()
+        return [b"".join(ids) for ids in pieces]
+
+    return encode
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, path: str) -> None:
@@ -56,7 +87,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str) -> None:
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, first, encode = TaskContext.get().partitionId(), 0, _encoder(name)
         for batch in batches:
-            ids = [encode(t or "") + _END for t in batch.column("text").to_pylist()]
+            ids = [x + _END for x in encode(batch.column("text").to_pylist())]
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(np.full(len(ids), part, np.int32)), pa.array(ends[:-1] + first),

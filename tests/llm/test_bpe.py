@@ -8,7 +8,7 @@ import os
 import numpy as np
 import tiktoken
 
-from ledgerlake.llm.bpe import Codec, encode_documents
+from ledgerlake.llm.bpe import _split, Codec, encode_documents, split
 
 # The split pattern published with the rank file.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -39,3 +39,10 @@ def test_matches_library(spark):
         assert rows[i].ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert rows[i].decoded_sha256 == hashlib.sha256((t or "").encode()).hexdigest()
     assert encode_documents(df.limit(0), _path()).count() == 0
+
+
+def test_texts_split_alike_whatever_characters_they_hold():
+    letters = [chr(c) for c in (*range(0xD800), *range(0xE000, 0x10000))]
+    for text in ("".join(letters), " ".join(letters), "'".join(letters), "s 1".join(letters), "it's we'll 'x '\u2003\u2003é"):
+        assert split(text) == _split(text)
+        assert split(text + "🙂") == _split(text + "🙂")

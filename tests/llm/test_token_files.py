@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from ledgerlake.llm.token_files import read_tokens, with_checksum, write_tokens
+from ledgerlake.llm.token_files import _Pieces, read_tokens, with_checksum, write_tokens
 
 
 def test_round_trip(spark, tmp_path):
@@ -27,3 +27,22 @@ def test_round_trip(spark, tmp_path):
     assert [tuple(r) for r in got] == want
     write_tokens(docs.limit(0), path, str(tmp_path / "none"))
     assert read_tokens(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_new_pieces_are_encoded_together():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    asked = []
+
+    class Counting:
+        def encode(self, pieces, **options):
+            asked.append(len(pieces))
+            return tokenizer.encode(pieces, **options)
+
+    known = _Pieces(Counting())
+    long = "xy" * 50  # too long to be kept
+    for pieces, new in ([" one", "é🙂", " one", long, long], 4), ([" one", " quizzically", long], 2):
+        ids = [known[p] for p in pieces]
+        known.encode_new()
+        assert asked.pop() == new and not asked
+        assert [np.frombuffer(x, "<u4").tolist() for x in ids] == \
+            [tokenizer.encode(p, add_special_tokens=False).ids for p in pieces]
