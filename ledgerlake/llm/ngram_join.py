@@ -31,11 +31,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import components
-from ledgerlake.llm.tables import map_batches, stored, stored_rows, table
+from ledgerlake.llm.tables import map_batches, short_lived_shuffles, stored, stored_rows, table
 from ledgerlake.llm.words import Words, _range_hash, mix, word_groups
 
 N = 5
@@ -189,6 +189,17 @@ def _prefixes(texts: DataFrame, n: int, percent: int) -> DataFrame:
     return map_batches(texts, step, "gram long, node long, size int, rest int, common float")
 
 
+def _lists(index: DataFrame) -> DataFrame:
+    """The lists of two sets or more, each row with the list's ``head``: its set of the most frequent n-grams.
+
+    Most n-grams are in one set only. One shuffle of the index both drops these and finds the heads.
+    """
+    of_gram = Window.partitionBy("gram")
+    return (index.withColumn("n", F.count("*").over(of_gram))
+            .withColumn("head", F.max(F.struct("common", "node", "size")).over(of_gram).dropFields("common"))
+            .where("n > 1").drop("n", "common"))
+
+
 def _across(index: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes of different components that one list holds and that can reach the similarity."""
     reach = lambda size, rest: ((F.least(f"x.{rest}", f"y.{rest}") + 1) * (100 + percent)
@@ -307,13 +318,9 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFram
     nodes = stored_rows(_nodes(docs, n), "nodes")
     texts = stored(_texts(docs, n))
 
-    index = _prefixes(texts, n, percent)
-    shared = index.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    index = stored_rows(index.join(shared, "gram"), "index")
-    heads = index.groupBy("gram").agg(F.max(F.struct("common", "node", "size")).alias("head"))
-    with_head = index.join(heads, "gram")
+    index = stored_rows(_lists(_prefixes(texts, n, percent)), "index")
     near = f"greatest(size, head.size) * {percent} <= 100 * least(size, head.size) AND node <> head.node"
-    first = with_head.where(near).select(F.col("head.node").alias("a"), F.col("node").alias("b")).distinct()
+    first = index.where(near).select(F.col("head.node").alias("a"), F.col("node").alias("b")).distinct()
     first = stored_rows(first, "pairs")
     links = _linked(first, texts, n, percent)
 
@@ -338,7 +345,9 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFram
 
 def similar_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least ``doc_id`` reachable by links."""
-    return _grouped(docs, n, percent)[0].select("doc_id", "n_shingles", "component_id")
+    with short_lived_shuffles(docs.sparkSession):
+        member, _, _ = _grouped(docs, n, percent)
+    return member.select("doc_id", "n_shingles", "component_id")
 
 
 def similar_texts(docs: DataFrame, n: int = N, percent: int = PERCENT) -> SimilarTexts:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import random
 import re
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import ngram_join
 from ledgerlake.llm.ngram_join import similar_groups, similar_texts
+from ledgerlake.llm.tables import short_lived_shuffles, stored_rows
 
 
 def shingles(text):
@@ -90,6 +92,27 @@ def test_only_blocks_in_reach_meet(spark, monkeypatch):
     assert met[0].count() == 1
 
 
+def test_one_shuffle_finds_the_lists_and_their_heads(spark):
+    rows = [(1, 10, 5, 4, 2.0), (1, 11, 6, 5, 3.0), (2, 10, 5, 3, 2.0), (3, 12, 7, 6, 1.0), (3, 13, 7, 6, 1.0)]
+    index = spark.createDataFrame(rows, "gram long, node long, size int, rest int, common float")
+    lists = ngram_join._lists(index)
+    assert lists._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.gram, r.node, r.size, r.rest, tuple(r.head)) for r in lists.collect()) == [
+        (1, 10, 5, 4, (11, 6)), (1, 11, 6, 5, (11, 6)), (3, 12, 7, 6, (13, 7)), (3, 13, 7, 6, (13, 7))]
+
+
+def test_shuffle_files_go_when_their_query_ends(spark):
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    files = lambda: {f for d in spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+                     for f in glob.glob(f"{d}/*/shuffle_*.data")}
+    old = files()
+    with short_lived_shuffles(spark):
+        stored_rows(spark.range(1000).repartition(3, "id"), "rows")
+    assert not files() - old
+    assert spark.conf.get(key) == before
+
+
 def test_the_order_does_not_depend_on_the_number_of_tasks(spark):
     rng = random.Random(7)  # made-up words, one passage in every text
     passage = " ".join(f"p{i}" for i in range(9))
